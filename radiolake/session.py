@@ -72,11 +72,20 @@ def local_path(path: str) -> str:
     return path
 
 
+def as_uri(path: str) -> str:
+    """A URI for ``path``: plain local paths become absolute ``file://`` URIs."""
+    if "://" in path:
+        return path
+    if path.startswith("file:"):
+        return "file://" + os.path.abspath(path[len("file:"):])
+    return "file://" + os.path.abspath(path)
+
+
 def path_exists(path: str) -> bool:
     """Whether a file or folder exists on the (possibly remote) file system."""
     from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+    filesystem, inner = fs.FileSystem.from_uri(as_uri(path))
     return filesystem.get_file_info(inner).type != fs.FileType.NotFound
 
 
