@@ -46,3 +46,28 @@ def early_stop(spark: SparkSession, data_dir: str, patience: int = DEFAULT_PATIE
 def run_summary(spark: SparkSession, data_dir: str, lr0: float = DEFAULT_LR, patience: int = DEFAULT_PATIENCE) -> DataFrame:
     """One summary row per training run."""
     return runs.run_summary(epoch_log(spark, data_dir), lr0, patience)
+
+
+def append_training_log(spark: SparkSession, data_dir: str, run_id: int = 4242424242, out_dir: str | None = None) -> DataFrame:
+    """Append a run's epoch rows one by one to a CSV log (header once) and read the log back.
+
+    Only the run's epoch rows reach the driver: one per epoch.
+    """
+    from pyspark.sql import functions as F
+
+    from radiolake.session import scratch_dir
+    from radiolake.sources.models import EpochLogFile
+
+    log = EpochLogFile(f"{(out_dir or scratch_dir(spark, 'epoch-log')).rstrip('/')}/log_train.csv")
+    rows = runs.epoch_log(_batches(spark, data_dir)).where(F.col("run_id") == run_id).orderBy("epoch").collect()
+    for r in rows:
+        log.append(r["epoch"], r["train_loss"], r["val_loss"])
+    return log.read(spark)
+
+
+def training_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow the batch loss log as a stream and return the epoch log it keeps."""
+    from radiolake.session import scratch_dir, table_path
+    from radiolake.streaming.training_log import training_log_stream as follow
+
+    return follow(spark, table_path(data_dir, "batch_losses"), out_dir or scratch_dir(spark, "epoch-stream"))
