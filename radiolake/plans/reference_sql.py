@@ -4,8 +4,13 @@ under their names. Tests compare the Spark jobs with these statements."""
 from radiolake.findings import MANIFEST_FINDINGS
 
 
+def _nan(col: str) -> str:
+    # DuckDB's isnan() misses some NaN bit patterns; their text form is still 'nan'.
+    return f"(isnan({col}) OR lower(CAST({col} AS VARCHAR)) LIKE '%nan%')"
+
+
 def _pos(col: str) -> str:
-    return f"({col} > 0 AND NOT isnan({col}))"
+    return f"({col} > 0 AND NOT {_nan(col)})"
 
 
 FOLD_COUNTS_SQL = """
@@ -48,11 +53,11 @@ AUC_PER_LABEL_SQL = f"""
 WITH p AS ({JOIN_PREDICTIONS_TRUTH_SQL}),
 g AS (
   SELECT model_name, label, sum(y) AS n_pos, count(*) - sum(y) AS n_neg,
-         count(*) FILTER (WHERE score IS NULL OR isnan(score)) AS bad
+         count(*) FILTER (WHERE score IS NULL OR {_nan('score')}) AS bad
   FROM p GROUP BY model_name, label),
 s AS (
   SELECT model_name, label, score, sum(y) AS pp, count(*) - sum(y) AS nn
-  FROM p WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY model_name, label, score),
+  FROM p WHERE score IS NOT NULL AND NOT {_nan('score')} GROUP BY model_name, label, score),
 r AS (
   SELECT *, coalesce(sum(nn) OVER (PARTITION BY model_name, label ORDER BY score
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
@@ -127,11 +132,11 @@ BEST_EPOCH_SQL = f"""
 WITH e AS ({_EPOCH_LOG_SQL}),
 b AS (
   SELECT run_id, epoch, val_loss,
-         least(coalesce(min(CASE WHEN NOT isnan(val_loss) THEN val_loss END) OVER (
+         least(coalesce(min(CASE WHEN NOT {_nan('val_loss')} THEN val_loss END) OVER (
                PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 999999), 999999)
            AS best_before
   FROM e),
-i AS (SELECT *, coalesce(val_loss < best_before AND NOT isnan(val_loss), false) AS improved FROM b)
+i AS (SELECT *, coalesce(val_loss < best_before AND NOT {_nan('val_loss')}, false) AS improved FROM b)
 SELECT run_id, epoch, val_loss, best_before, improved,
        CASE WHEN improved THEN val_loss ELSE best_before END AS best_loss,
        coalesce(max(CASE WHEN improved THEN epoch END) OVER (
@@ -141,7 +146,7 @@ FROM i
 
 LR_PLATEAU_SCHEDULE_SQL = f"""
 WITH s AS ({BEST_EPOCH_SQL}),
-w AS (SELECT *, coalesce(val_loss > best_before AND NOT isnan(val_loss), false) AS worse FROM s)
+w AS (SELECT *, coalesce(val_loss > best_before AND NOT {_nan('val_loss')}, false) AS worse FROM s)
 SELECT run_id, epoch, worse,
        0.01 / pow(10, coalesce(sum(CAST(worse AS INTEGER)) OVER (
            PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS lr,
