@@ -71,9 +71,19 @@ def pooled_features(fmap: Column, channels: Column, height: Column, width: Colum
     )
 
 
+def distinct_maps(fmaps: DataFrame) -> DataFrame:
+    """One row per image: maps equal in image_index are exact copies, so a hash distinct suffices."""
+    return fmaps.select("image_index", "channels", "height", "width", "fmap").distinct()
+
+
+def with_features(fmaps: DataFrame) -> DataFrame:
+    """Add ``features`` as its own column, so later expressions read it instead of recomputing it."""
+    return fmaps.withColumn("features", pooled_features(F.col("fmap"), F.col("channels"), F.col("height"), F.col("width")))
+
+
 def global_avg_pool(fmaps: DataFrame) -> DataFrame:
     """One pooled feature vector per distinct image (maps equal in image_index are copies)."""
-    return fmaps.dropDuplicates(["image_index"]).select(
+    return distinct_maps(fmaps).select(
         "image_index", pooled_features(F.col("fmap"), F.col("channels"), F.col("height"), F.col("width")).alias("features")
     )
 
@@ -106,7 +116,7 @@ def head_matrix(head: Head) -> Column:
 
 def cam_raw(fmaps: DataFrame, head: Head) -> DataFrame:
     """Raw class activation map per distinct image and finding: no ReLU and no bias."""
-    rows = fmaps.dropDuplicates(["image_index"])
+    rows = distinct_maps(fmaps)
     hw = F.col("height") * F.col("width")
     cams = F.transform(head_matrix(head), lambda w: cam_cells(w, F.col("fmap"), F.col("channels"), hw))
     names = F.array(*[F.lit(n) for n in head.labels])
@@ -116,7 +126,10 @@ def cam_raw(fmaps: DataFrame, head: Head) -> DataFrame:
 
 
 def minmax_bytes(cam: Column) -> Column:
-    """``floor(255 * (v - min) / (max - min))`` per cell; all zeros for a constant map."""
+    """``floor(255 * (v - min) / (max - min))`` per cell; all zeros for a constant map.
+
+    Pass a column reference: an expression here would be re-evaluated per cell.
+    """
     lo, hi = F.array_min(cam), F.array_max(cam)
     return F.transform(cam, lambda v: F.when(hi == lo, F.lit(0)).otherwise(F.floor(F.lit(255.0) * (v - lo) / (hi - lo)).cast("int")))
 
@@ -130,16 +143,17 @@ def label_position(head: Head, label: str, findings: Sequence[str] = MANIFEST_FI
 def cam_minmax(fmaps: DataFrame, head: Head, label: str) -> DataFrame:
     """Byte map of one finding per distinct image, scaled by its own minimum and maximum."""
     k = label_position(head, label)
-    rows = fmaps.dropDuplicates(["image_index"])
+    rows = distinct_maps(fmaps)
     hw = F.col("height") * F.col("width")
     raw = cam_cells(_vec(head.weights[k]), F.col("fmap"), F.col("channels"), hw)
-    return rows.select("image_index", F.lit(label).alias("label"), minmax_bytes(raw).alias("cam"), "height", "width")
+    staged = rows.select("image_index", "height", "width", raw.alias("_raw"))
+    return staged.select("image_index", F.lit(label).alias("label"), minmax_bytes(F.col("_raw")).alias("cam"), "height", "width")
 
 
 def cam_log_ratio(fmaps: DataFrame, head: Head, label: str, prior: float) -> DataFrame:
     """Per cell ``ln(sigmoid(sum_k w_k max(0, F[k]) + b) / prior)`` for one finding."""
     k = label_position(head, label)
-    rows = fmaps.dropDuplicates(["image_index"])
+    rows = distinct_maps(fmaps)
     hw = F.col("height") * F.col("width")
     cells = cam_cells(_vec(head.weights[k]), F.col("fmap"), F.col("channels"), hw, relu=True)
     b = F.lit(head.bias[k])
@@ -148,21 +162,27 @@ def cam_log_ratio(fmaps: DataFrame, head: Head, label: str, prior: float) -> Dat
 
 
 def top_finding(head: Head, fmaps: DataFrame) -> DataFrame:
-    """Top finding of each distinct image under the head, its softmax share and its byte map."""
-    rows = fmaps.dropDuplicates(["image_index"])
-    x = pooled_features(F.col("fmap"), F.col("channels"), F.col("height"), F.col("width"))
-    staged = rows.withColumn("_p", head_probs(head, x))
+    """Top finding of each distinct image under the head, its softmax share and its byte map.
+
+    Features, probabilities and the raw maps of every finding are separate
+    columns, so each is computed once per image; the chosen map is picked by index.
+    """
+    rows = with_features(distinct_maps(fmaps))
+    hw = F.col("height") * F.col("width")
+    cams = F.transform(head_matrix(head), lambda w: cam_cells(w, F.col("fmap"), F.col("channels"), hw))
+    staged = rows.select("image_index", "height", "width", head_probs(head, F.col("features")).alias("_p"), cams.alias("_cams"))
     m = F.array_max("_p")
-    idx = (F.array_position(F.col("_p"), m) - 1).cast("int")
-    names = F.array(*[F.lit(n) for n in head.labels])
     staged = staged.select(
-        "image_index", "fmap", "channels", "height", "width", "_p",
-        idx.alias("top_idx"), m.alias("top_prob"),
-        (F.exp(m) / F.aggregate("_p", F.lit(0.0).cast("double"), lambda acc, v: acc + F.exp(v))).alias("top_softmax"),
+        "image_index", "height", "width", "_p", "_cams",
+        (F.array_position(F.col("_p"), m) - 1).cast("int").alias("top_idx"),
+        m.alias("top_prob"),
     )
-    hw = F.col("height") * F.col("width")
-    raw = cam_cells(F.get(head_matrix(head), F.col("top_idx")), F.col("fmap"), F.col("channels"), hw)
-    return staged.select(
-        "image_index", "top_idx", F.get(names, F.col("top_idx")).alias("top_label"), "top_prob", "top_softmax",
-        minmax_bytes(raw).alias("cam"), "height", "width",
+    names = F.array(*[F.lit(n) for n in head.labels])
+    picked = staged.select(
+        "image_index", "top_idx", F.get(names, F.col("top_idx")).alias("top_label"), "top_prob",
+        (F.exp("top_prob") / F.aggregate("_p", F.lit(0.0).cast("double"), lambda acc, v: acc + F.exp(v))).alias("top_softmax"),
+        F.get("_cams", F.col("top_idx")).alias("_raw"), "height", "width",
+    )
+    return picked.select(
+        "image_index", "top_idx", "top_label", "top_prob", "top_softmax", minmax_bytes(F.col("_raw")).alias("cam"), "height", "width"
     )

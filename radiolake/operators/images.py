@@ -52,6 +52,19 @@ def _column(values: list, dt: T.DataType) -> pa.Array:
     return pa.array(values, type=_arrow_type(dt))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before a Python stage when the input has fewer partitions.
+
+    A small table stored as one row group scans as one partition, which would
+    run all pixel work in one task. Large inputs already have more partitions
+    than cores and pass through without a shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def map_rows(df: DataFrame, fn: RowFn, inputs: Sequence[str], outputs: Sequence[T.StructField], drop: Sequence[str] = ()) -> DataFrame:
     """Apply ``fn`` to every row inside Arrow batches.
 
@@ -81,7 +94,7 @@ def map_rows(df: DataFrame, fn: RowFn, inputs: Sequence[str], outputs: Sequence[
                 arrays += [_column(produced[f.name], f.dataType) for f in outputs]
                 yield pa.RecordBatch.from_arrays(arrays, names=keep + out_names)
 
-    return df.mapInArrow(run, schema)
+    return spread(df).mapInArrow(run, schema)
 
 
 def _raster(row: dict) -> np.ndarray:

@@ -35,7 +35,7 @@ def sigmoid_head(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEAD
 def _fold_examples(spark: SparkSession, data_dir: str, fold: str) -> DataFrame:
     """Distinct manifest rows of a fold joined to their distinct feature maps."""
     manifest = read_table(spark, data_dir, "manifest").where(F.col("fold") == F.lit(fold)).distinct()
-    fmaps = read_table(spark, data_dir, "feature_maps").dropDuplicates(["image_index"])
+    fmaps = feat.distinct_maps(read_table(spark, data_dir, "feature_maps"))
     return manifest.join(fmaps, "image_index", "inner")
 
 
@@ -77,9 +77,8 @@ def batch_predict(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEA
 
 
 def _scored_test(spark: SparkSession, data_dir: str, head: feat.Head) -> DataFrame:
-    ex = _fold_examples(spark, data_dir, "test")
-    x = feat.pooled_features(F.col("fmap"), F.col("channels"), F.col("height"), F.col("width"))
-    return ex.select("image_index", feat.head_probs(head, x).alias("probs"), label_vector().alias("labels"))
+    ex = feat.with_features(_fold_examples(spark, data_dir, "test"))
+    return ex.select("image_index", feat.head_probs(head, F.col("features")).alias("probs"), label_vector().alias("labels"))
 
 
 def predictions_wide(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEAD) -> DataFrame:
