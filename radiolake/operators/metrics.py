@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from radiolake.findings import EXTERNAL_MODEL, MANIFEST_FINDINGS, prob_column
 from radiolake.functions.labels import finding_truth
 from radiolake.functions.math import floored_log, is_missing
+from radiolake.session import cut_lineage
 
 # Score buckets per group for the exact AUC's two-level running sum.
 AUC_BUCKETS = 128
@@ -63,16 +64,19 @@ def auc_exact(pairs: DataFrame, group_cols: Sequence[str] = ("model_name", "labe
     and bucket finishes the sum, so no task sorts a whole group.
     """
     g = list(group_cols)
-    stats = pairs.groupBy(*g).agg(
-        F.sum("y").cast("long").alias("n_pos"),
-        F.sum(1 - F.col("y")).cast("long").alias("n_neg"),
-        F.count_if(is_missing(F.col("score"))).alias("_bad"),
-    )
-    per_score = (
-        pairs.where(~is_missing(F.col("score")))
-        .groupBy(*g, "score")
-        .agg(F.sum("y").cast("long").alias("p"), F.sum(1 - F.col("y")).cast("long").alias("n"))
-    )
+    # One pass over the pairs: counts per group and score (null and NaN kept as
+    # their own scores); group totals and the missing-score flag come from it.
+    # The counts feed three branches (totals, bucket bounds, ranks); they are
+    # materialised once so the pairs' joins are not recomputed per branch.
+    all_scores = cut_lineage(
+        pairs.groupBy(*g, "score").agg(F.sum("y").cast("long").alias("p"), F.sum(1 - F.col("y")).cast("long").alias("n"))
+    )
+    stats = all_scores.groupBy(*g).agg(
+        F.sum("p").cast("long").alias("n_pos"),
+        F.sum("n").cast("long").alias("n_neg"),
+        F.sum(F.when(is_missing(F.col("score")), F.col("p") + F.col("n")).otherwise(0)).alias("_bad"),
+    )
+    per_score = all_scores.where(~is_missing(F.col("score")))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = per_score.groupBy(*g).agg(F.percentile_approx("score", probs, 1000).alias("_bounds"))
     bucketed = per_score.join(bounds, g).withColumn(
