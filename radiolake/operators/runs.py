@@ -20,14 +20,13 @@ BATCH_KEY = ["run_id", "epoch", "phase", "batch_idx", "attempt"]
 def dedupe_training_log(batches: DataFrame) -> DataFrame:
     """Rows of each run and epoch's highest attempt, exact repeats once, null and NaN losses kept.
 
-    Both steps share one shuffle on (run_id, epoch): the per-epoch maximum is a
-    window and the repeat removal is clustered by a superset of those keys.
+    The highest attempt comes from an aggregate (combined map-side, so one
+    very large epoch does not land in one task) joined back on
+    (run_id, epoch, attempt); repeats then collapse on the full batch key.
     """
-    w = Window.partitionBy("run_id", "epoch")
-    latest = batches.withColumn("_max_attempt", F.max("attempt").over(w)).where(
-        F.col("attempt") == F.col("_max_attempt")
-    )
-    return latest.drop("_max_attempt").dropDuplicates(BATCH_KEY).select(
+    latest = batches.groupBy("run_id", "epoch").agg(F.max("attempt").alias("attempt"))
+    kept = batches.join(latest, ["run_id", "epoch", "attempt"], "left_semi")
+    return kept.dropDuplicates(BATCH_KEY).select(
         "run_id", "epoch", "phase", "batch_idx", "attempt", "batch_size", "loss", "logged_at"
     )
 
