@@ -108,3 +108,18 @@ def dense_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("origin", variants, "idx").select(
         "origin", "variant", (F.col("idx") + F.col("variant") * F.lit(n)).cast("long").alias("image_id")
     )
+
+
+def extract_feature_maps(spark: SparkSession, data_dir: str, size: int = 224, block: int = 32, relu: bool = False) -> DataFrame:
+    """Feature maps of every valid image: the 'cam' chain, then a backbone on tensor batches.
+
+    Chain, tensors and backbone run fused in one Python stage. The default
+    backbone is the parameter-free block-mean stand-in; pass a real one
+    (callable or ONNX file) through :mod:`radiolake.operators.backbone`.
+    """
+    from radiolake.operators import backbone
+
+    images = src.with_file_name(_valid(spark, data_dir)).select("image_index", *ops.IMAGE_FIELDS)
+    steps = ops.chain_steps("cam", size)
+    maps = backbone.images_to_feature_maps(images, steps, size, backbone.block_mean_backbone(block), (3, size // block, size // block), relu)
+    return maps.select("image_index", "channels", "height", "width", "fmap")

@@ -206,3 +206,28 @@ def test_random_flip_share(spark):
     df = spark.range(4000).select(F.col("id").cast("string").alias("origin"))
     share = df.select(F.avg(flip_flag(5, 1).cast("int"))).first()[0]
     assert abs(share - 0.5) < 4 * math.sqrt(0.25 / 4000)
+
+
+def test_extract_feature_maps_with_stand_in_backbone(spark):
+    from radiolake.operators.backbone import block_mean_backbone, extract_feature_maps
+
+    tensor = np.arange(3 * 4 * 4, dtype=np.float32)
+    df = spark.createDataFrame([("i", tensor.tolist(), [3, 4, 4])], "image_index string, tensor array<float>, shape array<int>")
+    out = extract_feature_maps(df, block_mean_backbone(2), 4, (3, 2, 2)).first()
+    want = tensor.reshape(1, 3, 2, 2, 2, 2).mean(axis=(3, 5)).reshape(-1)
+    assert (out.channels, out.height, out.width) == (3, 2, 2)
+    assert np.allclose(out.fmap, want)
+
+
+def test_fused_feature_maps_equal_the_two_stage_path(spark, sf0001):
+    from radiolake.operators import images as ops
+    from radiolake.operators.backbone import block_mean_backbone, extract_feature_maps, images_to_feature_maps
+    from radiolake.sources.images import valid_images
+
+    imgs = valid_images(spark.read.parquet(f"{sf0001}/radiographs.parquet"))
+    two = extract_feature_maps(ops.transform_chain(imgs, "cam", 32), block_mean_backbone(8), 32, (3, 4, 4))
+    one = images_to_feature_maps(imgs.select("origin", *ops.IMAGE_FIELDS), ops.chain_steps("cam", 32), 32, block_mean_backbone(8), (3, 4, 4))
+    a = {r.origin: r.fmap for r in two.collect()}
+    b = {r.origin: r.fmap for r in one.collect()}
+    assert a.keys() == b.keys()
+    assert all(np.allclose(a[k], b[k], atol=1e-5) for k in a)
