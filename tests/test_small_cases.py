@@ -231,3 +231,27 @@ def test_fused_feature_maps_equal_the_two_stage_path(spark, sf0001):
     b = {r.origin: r.fmap for r in one.collect()}
     assert a.keys() == b.keys()
     assert all(np.allclose(a[k], b[k], atol=1e-5) for k in a)
+
+
+def test_duplicate_images_against_brute_force(spark, sf001):
+    from radiolake.plans import quality
+
+    rows = quality.duplicate_images(spark, sf001).collect()
+    imgs = [(r.image.origin, bytes(r.image.data), r.image.width, r.image.height, r.image.nChannels)
+            for r in spark.read.parquet(f"{sf001}/radiographs.parquet").collect() if r.image.width > 0]
+    for r in rows:
+        mine = next(i for i in imgs if i[0] == r.origin)
+        same = [i[0] for i in imgs if i[1:] == mine[1:]]
+        assert r.group_size == len(same) and r.first_origin == min(same)
+    assert len(rows) == len(imgs)
+
+
+def test_patients_across_folds_against_brute_force(spark, sf001):
+    from radiolake.plans import quality
+
+    got = {r.patient_id: r.n_folds for r in quality.patients_across_folds(spark, sf001).collect()}
+    folds = {}
+    for r in spark.read.parquet(f"{sf001}/manifest.parquet").collect():
+        if r.fold in ("train", "val", "test"):
+            folds.setdefault(r.patient_id, set()).add(r.fold)
+    assert got == {p: len(f) for p, f in folds.items() if len(f) > 1}
