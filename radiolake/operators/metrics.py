@@ -16,10 +16,9 @@ from radiolake.session import cut_lineage
 AUC_BUCKETS = 128
 
 
-def _long(df: DataFrame, keep: Sequence[str], values: Sequence[tuple[str, object]]) -> DataFrame:
-    """Explode ``values`` (label, column) into one row per label."""
-    structs = [F.struct(F.lit(label).alias("label"), F.lit(i).alias("label_idx"), col.alias("v")) for i, (label, col) in enumerate(values)]
-    return df.select(*keep, F.inline(F.array(*structs)))
+def _wide(c: str):
+    """A count as an exact 38-digit decimal, so products of counts cannot overflow."""
+    return F.col(c).cast("decimal(38,0)")
 
 
 def predictions_truth(
@@ -59,9 +58,10 @@ def auc_exact(pairs: DataFrame, group_cols: Sequence[str] = ("model_name", "labe
     counted (partial aggregation before the shuffle). With ``below`` the
     negatives scoring lower, ``auc = sum(p * (2*below + n)) / (2 * P * N)``.
     ``below`` is a running sum in two levels: distinct scores fall into
-    approximate-quantile buckets; a prefix sum over at most ``buckets`` rows
-    per group gives each bucket's offset, and a window partitioned by group
-    and bucket finishes the sum, so no task sorts a whole group.
+    approximate-quantile buckets; a window partitioned by group and bucket
+    counts the negatives below inside the bucket, and the earlier buckets'
+    negatives enter through a prefix sum over the small per-bucket table.
+    No task sorts a whole group and no offset is joined back to the scores.
     """
     g = list(group_cols)
     # One pass over the pairs: counts per group and score (null and NaN kept as
@@ -82,16 +82,19 @@ def auc_exact(pairs: DataFrame, group_cols: Sequence[str] = ("model_name", "labe
     bucketed = per_score.join(bounds, g).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("score")))
     ).drop("_bounds")
-    bucket_neg = bucketed.groupBy(*g, "_bucket").agg(F.sum("n").alias("_bn"))
-    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_neg.select(*g, "_bucket", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_offset"))
+    # Within a bucket: negatives below each score, and that score's share of the numerator.
     in_bucket = Window.partitionBy(*g, "_bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.join(offsets, [*g, "_bucket"]).withColumn(
-        "below", F.col("_offset") + F.coalesce(F.sum("n").over(in_bucket), F.lit(0))
-    )
-    numer = ranked.groupBy(*g).agg(
-        F.sum(F.col("p").cast("decimal(38,0)") * (2 * F.col("below") + F.col("n")).cast("decimal(38,0)")).alias("_num")
-    )
+    ranked = bucketed.withColumn("_below_in", F.coalesce(F.sum("n").over(in_bucket), F.lit(0)))
+    per_bucket = ranked.groupBy(*g, "_bucket").agg(
+        F.sum("p").alias("_pb"),
+        F.sum("n").alias("_nb"),
+        F.sum(_wide("p") * (2 * _wide("_below_in") + _wide("n"))).alias("_inner"),
+    )
+    # sum p (2 below + n) = sum over buckets of 2 * offset * P_bucket + inner, where
+    # offset counts the negatives of earlier buckets: a window over at most ``buckets`` rows per group.
+    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_offset", F.coalesce(F.sum("_nb").over(earlier), F.lit(0)))
+    numer = per_bucket.groupBy(*g).agg(F.sum(2 * _wide("_offset") * _wide("_pb") + F.col("_inner")).alias("_num"))
     out = stats.join(numer, g, "left")
     defined = (F.col("n_pos") > 0) & (F.col("n_neg") > 0) & (F.col("_bad") == 0)
     auc = F.col("_num").cast("double") / (F.lit(2.0) * F.col("n_pos").cast("double") * F.col("n_neg").cast("double"))
