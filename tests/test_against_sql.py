@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.001"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.001", "odd"])
 def test_job_matches_sql(spark, data_root, job, sql, scale):
     data_dir = f"{data_root}/{scale}"
     assert_same_rows(job(spark, data_dir).collect(), duck(data_dir, sql, TABLES))
