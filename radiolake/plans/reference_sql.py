@@ -154,3 +154,169 @@ SELECT run_id, epoch, worse,
            PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS next_lr
 FROM w
 """
+
+_LABELS_LIST = "[" + ", ".join(f"CAST(floor(CASE WHEN {_pos(f)} THEN {f} ELSE 0 END) AS INTEGER)" for f in MANIFEST_FINDINGS) + "]"
+
+EPOCH_LOG_SQL = _EPOCH_LOG_SQL
+
+SCAN_MANIFEST_SQL = (
+    "SELECT image_index, fold, patient_id, ["
+    + ", ".join(f"CAST({f} AS DOUBLE)" for f in MANIFEST_FINDINGS)
+    + "] AS findings, CAST("
+    + " + ".join(f"CASE WHEN {f} IS NULL OR {_nan(f)} THEN 1 ELSE 0 END" for f in MANIFEST_FINDINGS)
+    + " AS INTEGER) AS n_missing FROM manifest"
+)
+
+FILTER_POSITIVE_FINDING_SQL = """
+WITH t AS (SELECT * FROM manifest WHERE fold = 'test')
+SELECT image_index, fold, atelectasis AS value FROM t
+WHERE (SELECT count(*) FROM t WHERE atelectasis = 1.0) = 0 OR atelectasis = 1.0
+"""
+
+SELECT_COHORT_SQL = f"""
+SELECT image_index, fold, patient_id, {_LABELS_LIST} AS labels FROM manifest m
+WHERE fold = 'test' AND EXISTS (SELECT 1 FROM image_files f WHERE split_part(f.path, '/', -1) = m.image_index)
+"""
+
+ASSIGN_MINIBATCHES_SQL = """
+WITH t AS (SELECT image_index, patient_id, follow_up FROM manifest WHERE fold = 'test'),
+p AS (SELECT image_index, row_number() OVER (ORDER BY image_index, patient_id, follow_up) - 1 AS position FROM t)
+SELECT image_index, 1 AS epoch, position, position // 16 AS batch FROM p
+"""
+
+DENSE_ROW_INDEX_SQL = """
+WITH v AS (SELECT image.origin AS origin FROM radiographs WHERE image.width > 0),
+c AS (SELECT count(*) AS n FROM v),
+o AS (SELECT origin, row_number() OVER (ORDER BY origin) - 1 AS idx FROM v)
+SELECT origin, t.variant, idx + t.variant * c.n AS image_id FROM o, c, (VALUES (0), (1)) AS t(variant)
+"""
+
+_DECODED = "url_decode(replace(image.origin, '+', '%2B'))"
+_MARK = "'input/train/'"
+
+
+def _key(text: str) -> str:
+    return f"replace(substr({text}, strpos({text}, {_MARK})), {_MARK}, '')"
+
+
+IMAGE_FIELDS_SQL = f"""
+WITH f AS (
+  SELECT image.origin AS origin, image.height AS height, image.width AS width, image.nChannels AS n_channels,
+         image.mode AS mode, CAST(octet_length(image.data) AS INTEGER) AS n_bytes, {_DECODED} AS d
+  FROM radiographs)
+SELECT origin, height, width, n_channels, mode, n_bytes,
+       CASE WHEN strpos(d, {_MARK}) > 0 THEN {_key('d')} END AS key
+FROM f
+"""
+
+BYTES_TO_TEXT_SQL = """
+WITH h AS (SELECT image.origin AS origin, hex(image.data) AS x FROM radiographs WHERE image.width > 0)
+SELECT origin,
+       array_to_string(list_transform(range(0, least(length(x) // 2, 32)),
+           lambda i: CAST((CAST('0x' || substr(x, 2 * i + 1, 2) AS INTEGER) + 128) % 256 - 128 AS VARCHAR)), ' ') AS text
+FROM h
+"""
+
+GLOBAL_AVG_POOL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM feature_maps)
+SELECT image_index,
+       list_transform(range(0, channels), lambda c: list_avg(list_transform(
+           fmap[c * height * width + 1 : (c + 1) * height * width], lambda v: greatest(CAST(v AS DOUBLE), 0.0)))) AS features
+FROM d
+"""
+
+SIGMOID_HEAD_SQL = f"""
+WITH p AS ({GLOBAL_AVG_POOL_SQL}),
+h AS (SELECT label_idx, weights, bias FROM classifier_heads WHERE head_id = 'sgd_noflip_e5')
+SELECT image_index, list(1 / (1 + exp(-(list_dot_product(h.weights, p.features) + h.bias))) ORDER BY label_idx) AS probs
+FROM p CROSS JOIN h GROUP BY image_index
+"""
+
+_SCHEDULE_SQL = f"""
+WITH s AS ({BEST_EPOCH_SQL}),
+w AS (SELECT *, coalesce(val_loss > best_before AND NOT {_nan('val_loss')}, false) AS worse FROM s)
+SELECT *, sum(CAST(worse AS INTEGER)) OVER (
+           PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_decays
+FROM w
+"""
+
+EARLY_STOP_SQL = f"""
+WITH s AS ({_SCHEDULE_SQL}),
+r AS (SELECT run_id, min(epoch) FILTER (WHERE epoch - best_epoch >= 3) AS first_stop, max(epoch) AS last_epoch
+      FROM s GROUP BY run_id),
+x AS (SELECT run_id, coalesce(first_stop, last_epoch) AS stop_epoch, first_stop IS NOT NULL AS stopped FROM r)
+SELECT x.run_id, CAST(x.stop_epoch AS INTEGER) AS stop_epoch, x.stopped, s.best_epoch,
+       CAST((SELECT count(*) FROM s s2 WHERE s2.run_id = x.run_id AND s2.epoch > x.stop_epoch) AS INTEGER) AS epochs_after_stop
+FROM x JOIN s ON s.run_id = x.run_id AND s.epoch = x.stop_epoch
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH s AS ({_SCHEDULE_SQL}),
+r AS (SELECT run_id, count(*) AS epochs, min(epoch) FILTER (WHERE epoch - best_epoch >= 3) AS first_stop,
+             max(epoch) AS last_epoch FROM s GROUP BY run_id),
+x AS (SELECT run_id, epochs, coalesce(first_stop, last_epoch) AS stop_epoch, first_stop IS NOT NULL AS stopped FROM r)
+SELECT x.run_id, CAST(x.epochs AS INTEGER) AS epochs, s.best_epoch,
+       CASE WHEN s.best_epoch >= 0 THEN s.best_loss END AS best_val_loss,
+       CAST(s.n_decays AS INTEGER) AS n_decays, 0.01 / pow(10, s.n_decays) AS final_lr,
+       CAST(x.stop_epoch AS INTEGER) AS stop_epoch, x.stopped AS stopped_early
+FROM x JOIN s ON s.run_id = x.run_id AND s.epoch = x.stop_epoch
+"""
+
+COMPARE_MODEL_AUCS_SQL = f"""
+WITH a AS ({AUC_PER_LABEL_SQL}),
+w AS (SELECT label,
+             max(auc) FILTER (WHERE model_name = 'sgd_noflip') AS auc_sgd_noflip,
+             max(auc) FILTER (WHERE model_name = 'sgd_flip') AS auc_sgd_flip,
+             max(auc) FILTER (WHERE model_name = 'adam_flip') AS auc_adam_flip,
+             max(auc) FILTER (WHERE model_name = 'external_ref') AS auc_external_ref
+      FROM a GROUP BY label),
+c AS (SELECT label, t.m, t.v FROM w,
+             LATERAL (VALUES ('sgd_noflip', auc_sgd_noflip), ('sgd_flip', auc_sgd_flip), ('adam_flip', auc_adam_flip)) AS t(m, v)
+      WHERE t.v IS NOT NULL),
+b AS (SELECT label, first(m ORDER BY v DESC, m ASC) AS best_model, max(v) AS best_auc FROM c GROUP BY label)
+SELECT w.label, auc_sgd_noflip, auc_sgd_flip, auc_adam_flip, auc_external_ref, best_model, best_auc,
+       CASE WHEN best_auc IS NOT NULL AND auc_external_ref IS NOT NULL THEN best_auc > auc_external_ref END AS beats_baseline,
+       best_auc - auc_external_ref AS margin
+FROM w LEFT JOIN b ON w.label = b.label
+"""
+
+PATIENTS_ACROSS_FOLDS_SQL = """
+WITH r AS (SELECT DISTINCT patient_id, fold, image_index FROM manifest WHERE fold IN ('train', 'val', 'test')),
+c AS (SELECT patient_id, count(*) FILTER (WHERE fold = 'train') AS n_train, count(*) FILTER (WHERE fold = 'val') AS n_val,
+             count(*) FILTER (WHERE fold = 'test') AS n_test FROM r GROUP BY patient_id),
+f AS (SELECT *, CAST((n_train > 0)::INTEGER + (n_val > 0)::INTEGER + (n_test > 0)::INTEGER AS INTEGER) AS n_folds FROM c)
+SELECT patient_id, n_train, n_val, n_test, n_folds FROM f WHERE n_folds > 1
+"""
+
+FETCH_EXAMPLES_SQL = f"""
+WITH i AS (SELECT image.origin AS origin, image.width AS width, image.height AS height, image.nChannels AS n_channels,
+                  split_part({_DECODED}, '/', -1) AS image_index
+           FROM radiographs WHERE image.width > 0)
+SELECT m.image_index, i.origin, i.width, i.height, i.n_channels
+FROM manifest m JOIN i ON m.image_index = i.image_index WHERE m.fold = 'test'
+"""
+
+_LABEL_COLUMNS = [
+    "path", "sex", "age", "frontal_lateral", "ap_pa", "no_finding", "enlarged_cardiomediastinum", "cardiomegaly",
+    "lung_opacity", "lung_lesion", "edema", "consolidation", "pneumonia", "atelectasis", "pneumothorax",
+    "pleural_effusion", "pleural_other", "fracture", "support_devices",
+]
+
+_PAIRS_SQL = f"""
+SELECT l.*, i.origin, i.width, i.height, i.n_channels, i.key
+FROM (SELECT image.origin AS origin, image.width AS width, image.height AS height, image.nChannels AS n_channels,
+             {_key(_DECODED)} AS key FROM radiographs WHERE image.width > 0) i
+JOIN study_labels l ON i.key = {_key('l.path')}
+"""
+
+JOIN_IMAGES_LABELS_SQL = f"""
+SELECT key, origin, path, width, height, n_channels, {", ".join(_LABEL_COLUMNS[1:])} FROM ({_PAIRS_SQL})
+"""
+
+REKEY_LABELS_SQL = f"""
+WITH p AS ({_PAIRS_SQL}),
+c AS (SELECT count(*) AS n FROM p),
+o AS (SELECT *, row_number() OVER (ORDER BY key, {", ".join(c + " NULLS FIRST" for c in _LABEL_COLUMNS)}, origin) - 1 AS idx FROM p)
+SELECT idx + t.variant * c.n AS image_id, CAST(idx + t.variant * c.n AS VARCHAR) AS path, {", ".join(_LABEL_COLUMNS[1:])}
+FROM o, c, (VALUES (0), (1)) AS t(variant)
+"""

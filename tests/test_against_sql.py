@@ -2,10 +2,10 @@
 
 import pytest
 
-from radiolake.plans import cohorts, prepare, reference_sql as R, reports, runs
+from radiolake.plans import cohorts, images, prepare, quality, reference_sql as R, reports, runs, scoring
 from tests.helpers import assert_same_rows, duck
 
-TABLES = ["manifest", "model_scores", "subset_list", "image_files", "study_labels", "batch_losses"]
+TABLES = ["manifest", "model_scores", "subset_list", "image_files", "study_labels", "batch_losses", "radiographs", "feature_maps", "classifier_heads"]
 
 CASES = [
     (reports.fold_counts, R.FOLD_COUNTS_SQL),
@@ -24,6 +24,23 @@ CASES = [
     (runs.epoch_loss, R.EPOCH_LOSS_SQL),
     (runs.best_epoch, R.BEST_EPOCH_SQL),
     (runs.lr_plateau_schedule, R.LR_PLATEAU_SCHEDULE_SQL),
+    (runs.epoch_log, R.EPOCH_LOG_SQL),
+    (runs.early_stop, R.EARLY_STOP_SQL),
+    (runs.run_summary, R.RUN_SUMMARY_SQL),
+    (cohorts.scan_manifest, R.SCAN_MANIFEST_SQL),
+    (cohorts.filter_positive_finding, R.FILTER_POSITIVE_FINDING_SQL),
+    (cohorts.select_cohort, R.SELECT_COHORT_SQL),
+    (cohorts.assign_minibatches, R.ASSIGN_MINIBATCHES_SQL),
+    (cohorts.fetch_examples, R.FETCH_EXAMPLES_SQL),
+    (images.dense_row_index, R.DENSE_ROW_INDEX_SQL),
+    (images.image_fields, R.IMAGE_FIELDS_SQL),
+    (images.bytes_to_text, R.BYTES_TO_TEXT_SQL),
+    (scoring.global_avg_pool, R.GLOBAL_AVG_POOL_SQL),
+    (scoring.sigmoid_head, R.SIGMOID_HEAD_SQL),
+    (reports.compare_model_aucs, R.COMPARE_MODEL_AUCS_SQL),
+    (quality.patients_across_folds, R.PATIENTS_ACROSS_FOLDS_SQL),
+    (prepare.join_images_labels_job, R.JOIN_IMAGES_LABELS_SQL),
+    (prepare.rekey_labels, R.REKEY_LABELS_SQL),
 ]
 
 
