@@ -320,3 +320,151 @@ o AS (SELECT *, row_number() OVER (ORDER BY key, {", ".join(c + " NULLS FIRST" f
 SELECT idx + t.variant * c.n AS image_id, CAST(idx + t.variant * c.n AS VARCHAR) AS path, {", ".join(_LABEL_COLUMNS[1:])}
 FROM o, c, (VALUES (0), (1)) AS t(variant)
 """
+
+
+def _ok(x: str) -> str:
+    return f"({x} IS NOT NULL AND NOT {_nan(x)})"
+
+
+_NAMES = "[" + ", ".join(f"'{f}'" for f in MANIFEST_FINDINGS) + "]"
+
+TOP_CLASS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM model_scores),
+v AS (SELECT model_name, image_index, [{", ".join(f"CAST(prob_{f} AS DOUBLE)" for f in MANIFEST_FINDINGS)}] AS vals FROM s),
+f AS (SELECT *, list_filter(vals, lambda x: {_ok('x')}) AS ok FROM v),
+m AS (SELECT *, list_max(ok) AS top FROM f)
+SELECT model_name, image_index,
+       CASE WHEN top IS NOT NULL THEN CAST(list_position(vals, top) - 1 AS INTEGER) END AS top_idx,
+       CASE WHEN top IS NOT NULL THEN {_NAMES}[list_position(vals, top)] END AS top_label,
+       top AS top_prob,
+       CASE WHEN top IS NOT NULL THEN exp(top) / list_sum(list_transform(ok, lambda x: exp(x))) END AS top_softmax
+FROM m
+"""
+
+AUC_PER_LABEL_BINNED_SQL = f"""
+WITH p AS ({JOIN_PREDICTIONS_TRUTH_SQL}),
+g AS (
+  SELECT model_name, label, sum(y) AS n_pos, count(*) - sum(y) AS n_neg,
+         count(*) FILTER (WHERE NOT {_ok('score')}) AS bad
+  FROM p GROUP BY model_name, label),
+h AS (
+  SELECT model_name, label, least(greatest(floor(score * 1000), 0), 999) AS b, sum(y) AS pp, count(*) - sum(y) AS nn
+  FROM p WHERE {_ok('score')} GROUP BY model_name, label, b),
+r AS (
+  SELECT *, coalesce(sum(nn) OVER (PARTITION BY model_name, label ORDER BY b
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM h),
+a AS (SELECT model_name, label, sum(pp * (2 * below + nn)) AS num FROM r GROUP BY model_name, label)
+SELECT g.model_name, g.label,
+       CASE WHEN n_pos > 0 AND n_neg > 0 AND bad = 0 THEN num / (2.0 * n_pos * n_neg) END AS auc, n_pos, n_neg
+FROM g LEFT JOIN a ON g.model_name = a.model_name AND g.label = a.label
+"""
+
+EXPORT_RESULTS_CSV_SQL = f"""
+SELECT label, auc FROM ({AUC_PER_LABEL_SQL}) WHERE model_name = 'sgd_noflip'
+"""
+
+CHECKPOINT_HEAD_SQL = """
+SELECT label_idx, label, weights, bias, best_loss, best_epoch, lr, seed FROM classifier_heads WHERE head_id = 'sgd_noflip_e5'
+"""
+
+APPEND_TRAINING_LOG_SQL = f"""
+SELECT epoch, train_loss, val_loss FROM ({_EPOCH_LOG_SQL}) WHERE run_id = 4242424242
+"""
+
+TRAINING_LOG_STREAM_SQL = _EPOCH_LOG_SQL
+
+_HEAD = "SELECT label_idx, label, weights, bias FROM classifier_heads WHERE head_id = 'sgd_noflip_e5'"
+
+
+def _cells(weights: str, relu: bool) -> str:
+    value = "CAST(fmap[k * height * width + i + 1] AS DOUBLE)"
+    if relu:
+        value = f"greatest({value}, 0.0)"
+    return (
+        "list_transform(range(0, height * width), lambda i: list_sum(list_transform(range(0, channels), "
+        f"lambda k: {weights}[k + 1] * {value})))"
+    )
+
+
+def _minmax(cam: str) -> str:
+    return (
+        f"list_transform({cam}, lambda v: CASE WHEN list_max({cam}) = list_min({cam}) THEN 0 "
+        f"ELSE CAST(floor(255.0 * (v - list_min({cam})) / (list_max({cam}) - list_min({cam}))) AS INTEGER) END)"
+    )
+
+
+CAM_RAW_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM feature_maps), h AS ({_HEAD})
+SELECT image_index, label_idx, label, {_cells('weights', False)} AS cam, height, width FROM d CROSS JOIN h
+"""
+
+CAM_MINMAX_SQL = f"""
+WITH r AS ({CAM_RAW_SQL})
+SELECT image_index, label, {_minmax('cam')} AS cam, height, width FROM r WHERE label = 'atelectasis'
+"""
+
+
+def _log_ratio(maps: str) -> str:
+    return f"""
+WITH d AS ({maps}), h AS ({_HEAD} AND label = 'atelectasis'),
+pr AS (SELECT prior FROM finding_priors WHERE label = 'atelectasis')
+SELECT image_index, h.label,
+       list_transform({_cells('weights', True)}, lambda z: ln(1.0 / (1.0 + exp(-(z + bias))) / prior)) AS cam, height, width
+FROM d CROSS JOIN h CROSS JOIN pr
+"""
+
+
+CAM_LOG_RATIO_SQL = _log_ratio("SELECT DISTINCT * FROM feature_maps")
+
+EXPLAIN_LABEL_LOG_RATIO_SQL = _log_ratio(
+    """SELECT DISTINCT f.* FROM feature_maps f WHERE f.image_index IN (
+         SELECT image_index FROM manifest t WHERE fold = 'test'
+         AND ((SELECT count(*) FROM manifest WHERE fold = 'test' AND atelectasis = 1.0) = 0 OR atelectasis = 1.0))"""
+)
+
+PREDICTIONS_WIDE_SQL = f"""
+WITH s AS ({SIGMOID_HEAD_SQL}),
+t AS (SELECT DISTINCT * FROM manifest WHERE fold = 'test')
+SELECT t.image_index,
+       {", ".join(f"s.probs[{k + 1}] AS prob_{f}" for k, f in enumerate(MANIFEST_FINDINGS))},
+       {", ".join(f"CAST(floor(CASE WHEN {_pos('t.' + f)} THEN t.{f} ELSE 0 END) AS INTEGER) AS {f}" for f in MANIFEST_FINDINGS)}
+FROM t JOIN s ON t.image_index = s.image_index
+"""
+
+_SCORE_PAIRS = ", ".join(
+    f"('{f}', CASE WHEN {f} > 0 THEN 1 ELSE 0 END, prob_{f})" for f in MANIFEST_FINDINGS
+)
+
+SCORE_TEST_FOLD_SQL = f"""
+WITH w AS ({PREDICTIONS_WIDE_SQL}),
+p AS (SELECT u.label, u.y, u.score FROM w, LATERAL (VALUES {_SCORE_PAIRS}) AS u(label, y, score)),
+g AS (SELECT label, sum(y) AS n_pos, count(*) - sum(y) AS n_neg FROM p GROUP BY label),
+s AS (SELECT label, score, sum(y) AS pp, count(*) - sum(y) AS nn FROM p GROUP BY label, score),
+r AS (SELECT *, coalesce(sum(nn) OVER (PARTITION BY label ORDER BY score
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM s),
+a AS (SELECT label, sum(pp * (2 * below + nn)) AS num FROM r GROUP BY label)
+SELECT g.label, CASE WHEN n_pos > 0 AND n_neg > 0 THEN num / (2.0 * n_pos * n_neg) END AS auc
+FROM g LEFT JOIN a ON g.label = a.label
+"""
+
+BATCH_PREDICT_SQL = f"""
+WITH k AS (SELECT DISTINCT image_index FROM manifest
+           WHERE fold = 'test' AND image_index IN (SELECT image_index FROM feature_maps)),
+pos AS (SELECT image_index, row_number() OVER (ORDER BY image_index) - 1 AS position FROM k),
+s AS ({SIGMOID_HEAD_SQL})
+SELECT pos.image_index, position, position // 16 AS batch, list_transform(s.probs, lambda x: CAST(x AS FLOAT)) AS probs
+FROM pos JOIN s ON pos.image_index = s.image_index
+"""
+
+EXPLAIN_TOP_CLASS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM feature_maps),
+s AS ({SIGMOID_HEAD_SQL}),
+w AS (SELECT list(weights ORDER BY label_idx) AS W FROM classifier_heads WHERE head_id = 'sgd_noflip_e5'),
+t AS (SELECT d.*, s.probs, list_position(s.probs, list_max(s.probs)) AS pos1 FROM d JOIN s ON d.image_index = s.image_index),
+c AS (SELECT t.*, {_cells('W[pos1]', False)} AS raw FROM t CROSS JOIN w)
+SELECT image_index, CAST(pos1 - 1 AS INTEGER) AS top_idx, {_NAMES}[pos1] AS top_label, probs[pos1] AS top_prob,
+       exp(probs[pos1]) / list_sum(list_transform(probs, lambda x: exp(x))) AS top_softmax,
+       {_minmax('raw')} AS cam, height, width
+FROM c
+"""

@@ -71,8 +71,10 @@ def batch_predict(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEA
         batch_size=batch_size,
         input_tensor_shapes=[[size[0]["n"]]] if size else None,
     )
-    keys = assign_batches(rows.select("image_index"), ["image_index"], batch_size)
-    scored = rows.select("image_index", scorer(F.col("fmap")).alias("probs"))
+    # One row per image: manifest rows that repeat an image with other values count once.
+    images = rows.dropDuplicates(["image_index"])
+    keys = assign_batches(images.select("image_index"), ["image_index"], batch_size)
+    scored = images.select("image_index", scorer(F.col("fmap")).alias("probs"))
     return keys.join(scored, "image_index").select("image_index", "position", "batch", "probs")
 
 

@@ -2,10 +2,10 @@
 
 import pytest
 
-from radiolake.plans import cohorts, images, prepare, quality, reference_sql as R, reports, runs, scoring
+from radiolake.plans import cohorts, explain, images, prepare, quality, reference_sql as R, reports, runs, scoring
 from tests.helpers import assert_same_rows, duck
 
-TABLES = ["manifest", "model_scores", "subset_list", "image_files", "study_labels", "batch_losses", "radiographs", "feature_maps", "classifier_heads"]
+TABLES = ["manifest", "model_scores", "subset_list", "image_files", "study_labels", "batch_losses", "radiographs", "feature_maps", "classifier_heads", "finding_priors"]
 
 CASES = [
     (reports.fold_counts, R.FOLD_COUNTS_SQL),
@@ -41,6 +41,20 @@ CASES = [
     (quality.patients_across_folds, R.PATIENTS_ACROSS_FOLDS_SQL),
     (prepare.join_images_labels_job, R.JOIN_IMAGES_LABELS_SQL),
     (prepare.rekey_labels, R.REKEY_LABELS_SQL),
+    (reports.top_class, R.TOP_CLASS_SQL),
+    (reports.auc_per_label_binned, R.AUC_PER_LABEL_BINNED_SQL),
+    (scoring.export_results_csv, R.EXPORT_RESULTS_CSV_SQL),
+    (scoring.checkpoint_head, R.CHECKPOINT_HEAD_SQL),
+    (runs.append_training_log, R.APPEND_TRAINING_LOG_SQL),
+    (runs.training_log_stream, R.TRAINING_LOG_STREAM_SQL),
+    (explain.cam_raw, R.CAM_RAW_SQL),
+    (explain.cam_minmax, R.CAM_MINMAX_SQL),
+    (explain.cam_log_ratio, R.CAM_LOG_RATIO_SQL),
+    (explain.explain_label_log_ratio, R.EXPLAIN_LABEL_LOG_RATIO_SQL),
+    (explain.explain_top_class, R.EXPLAIN_TOP_CLASS_SQL),
+    (scoring.predictions_wide, R.PREDICTIONS_WIDE_SQL),
+    (scoring.score_test_fold, R.SCORE_TEST_FOLD_SQL),
+    (scoring.batch_predict, R.BATCH_PREDICT_SQL),
 ]
 
 
