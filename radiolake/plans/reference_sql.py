@@ -468,3 +468,11 @@ SELECT image_index, CAST(pos1 - 1 AS INTEGER) AS top_idx, {_NAMES}[pos1] AS top_
        {_minmax('raw')} AS cam, height, width
 FROM c
 """
+
+UNMATCHED_KEYS_SQL = f"""
+WITH i AS (SELECT image.origin AS origin, {_key(_DECODED)} AS key FROM radiographs WHERE image.width > 0),
+l AS (SELECT path, {_key('path')} AS key FROM study_labels)
+SELECT 'image' AS side, key, origin AS source FROM i WHERE key NOT IN (SELECT key FROM l)
+UNION ALL
+SELECT 'label' AS side, key, path AS source FROM l WHERE key NOT IN (SELECT key FROM i)
+"""

@@ -55,6 +55,7 @@ CASES = [
     (scoring.predictions_wide, R.PREDICTIONS_WIDE_SQL),
     (scoring.score_test_fold, R.SCORE_TEST_FOLD_SQL),
     (scoring.batch_predict, R.BATCH_PREDICT_SQL),
+    (prepare.unmatched_keys, R.UNMATCHED_KEYS_SQL),
 ]
 
 

@@ -255,3 +255,16 @@ def test_patients_across_folds_against_brute_force(spark, sf001):
         if r.fold in ("train", "val", "test"):
             folds.setdefault(r.patient_id, set()).add(r.fold)
     assert got == {p: len(f) for p, f in folds.items() if len(f) > 1}
+
+
+def test_cohort_samples_before_the_finding_filter(spark, sf001):
+    from radiolake.plans import cohorts
+
+    full = cohorts.select_cohort(spark, sf001, fold="train", finding="atelectasis").collect()
+    assert all(r.labels[0] == 1 for r in full)
+    sampled = cohorts.select_cohort(spark, sf001, fold="train", n=20, finding="atelectasis", seed=5).collect()
+    drawn = cohorts.select_cohort(spark, sf001, fold="train", n=20, seed=5).collect()
+    assert len(drawn) == 20
+    positives = [r for r in drawn if r.labels[0] == 1]
+    # The finding filter sees only the drawn rows, so fewer than n may remain.
+    assert len(sampled) == (len(positives) if positives else 20)
