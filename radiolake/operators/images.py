@@ -52,13 +52,22 @@ def _column(values: list, dt: T.DataType) -> pa.Array:
     return pa.array(values, type=_arrow_type(dt))
 
 
+def _has_shuffle(df: DataFrame) -> bool:
+    # The prepared physical plan lists its exchanges without running anything.
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before a Python stage when the input has fewer partitions.
+    """Spread rows over every core before a Python stage when a scan gives fewer partitions.
 
     A small table stored as one row group scans as one partition, which would
-    run all pixel work in one task. Large inputs already have more partitions
-    than cores and pass through without a shuffle.
+    run all pixel work in one task. Inputs that come out of a shuffle, and
+    large scans, already have enough partitions and pass through unchanged.
+    Only shuffle-free plans are asked for their partition count: for those
+    the question starts no job.
     """
+    if _has_shuffle(df):
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
@@ -269,14 +278,19 @@ def encode_jpeg(images: DataFrame, quality: int = 90) -> DataFrame:
     return map_rows(images, fn, ["height", "width", "n_channels", "data"], [T.StructField("jpeg", T.BinaryType())], drop=["n_channels", "mode", "data"])
 
 
-def mirrored_pairs(images: DataFrame, quality: int | None = None) -> DataFrame:
-    """Two rows per image: variant 0 as it is and variant 1 mirrored; optional JPEG of each."""
+def mirrored_pairs(images: DataFrame, quality: int | None = None, steps: Sequence[Step] = ()) -> DataFrame:
+    """Two rows per image: variant 0 as it is and variant 1 mirrored; optional JPEG of each.
+
+    ``steps`` run first, in the same stage (for example gray and resize).
+    """
     outputs = [T.StructField("variant", T.IntegerType())] + IMAGE_OUT
     if quality is not None:
         outputs.append(T.StructField("jpeg", T.BinaryType()))
 
     def fn(row):
         img = _raster(row)
+        for step in steps:
+            img = step(img, row)
         out = []
         for variant, raster in ((0, img), (1, pixels.hflip(img))):
             r = _image_row(raster)
@@ -287,3 +301,18 @@ def mirrored_pairs(images: DataFrame, quality: int | None = None) -> DataFrame:
         return out
 
     return map_rows(images, fn, ["height", "width", "n_channels", "data"], outputs, drop=["mode"])
+
+
+def signed_text_lines(df: DataFrame, id_col: str, bytes_col: str) -> DataFrame:
+    """One text line per row: the id, a space, then every byte as a signed decimal, space-separated.
+
+    Whole JPEG files run to thousands of bytes, so the rendering is done with
+    NumPy on Arrow batches rather than by splitting hex text in the JVM.
+    """
+
+    def fn(row):
+        values = np.frombuffer(row[bytes_col], dtype=np.int8).tolist()
+        return [{"value": f"{row[id_col]} " + " ".join(map(str, values))}]
+
+    out = map_rows(df.select(id_col, bytes_col), fn, [id_col, bytes_col], [T.StructField("value", T.StringType())])
+    return out.select("value")
