@@ -52,9 +52,16 @@ def _column(values: list, dt: T.DataType) -> pa.Array:
     return pa.array(values, type=_arrow_type(dt))
 
 
-def _has_shuffle(df: DataFrame) -> bool:
-    # The prepared physical plan lists its exchanges without running anything.
-    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+def _has_shuffle(df: DataFrame) -> bool | None:
+    """Whether the prepared physical plan has an exchange; None when the plan cannot be read.
+
+    Reading the plan runs nothing. Sessions without a JVM handle (Spark
+    Connect) cannot be asked, and their inputs are left as they are.
+    """
+    try:
+        return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    except AttributeError:
+        return None
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -66,7 +73,7 @@ def spread(df: DataFrame) -> DataFrame:
     Only shuffle-free plans are asked for their partition count: for those
     the question starts no job.
     """
-    if _has_shuffle(df):
+    if _has_shuffle(df) is not False:
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
