@@ -18,14 +18,6 @@ from pyspark.sql import functions as F
 from radiolake.session import cut_lineage
 
 
-def _partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(conf))
-    except ValueError:
-        return 200
-
-
 def dense_index(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -48,9 +40,10 @@ def dense_index(
             .drop("_global", "_start")
         )
     order: list[Column] = [F.col(c).asc_nulls_first() for c in order_cols]
-    ranged = df.repartitionByRange(num_partitions or _partitions(df), *order).withColumn(
-        "_part", F.spark_partition_id()
-    )
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # of a small input; merged ranges stay in order, so numbering is unchanged.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
     ranged = cut_lineage(ranged)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
