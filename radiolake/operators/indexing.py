@@ -39,7 +39,10 @@ def dense_index(
             .withColumn(id_col, F.col("_global") - F.col("_start"))
             .drop("_global", "_start")
         )
-    order: list[Column] = [F.col(c).asc_nulls_first() for c in order_cols]
+    # A per-row tiebreaker lets range partitioning split a run of equal keys
+    # (for example many copies of one row) over several partitions.
+    df = df.withColumn("_tie", F.monotonically_increasing_id())
+    order: list[Column] = [F.col(c).asc_nulls_first() for c in [*order_cols, "_tie"]]
     # Without an explicit count, adaptive execution may merge adjacent ranges
     # of a small input; merged ranges stay in order, so numbering is unchanged.
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
@@ -53,7 +56,7 @@ def dense_index(
     return (
         ranged.join(F.broadcast(offsets), "_part")
         .withColumn(id_col, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
-        .drop("_part", "_offset")
+        .drop("_part", "_offset", "_tie")
     )
 
 

@@ -1,10 +1,11 @@
 """The epoch log of training runs, kept up to date from a growing batch loss log.
 
 Rows arrive in any order, late rows included, and restarted runs re-log
-whole epochs under a higher attempt. State is kept per (run_id, epoch): the
-batches of the highest attempt seen so far, keyed by phase and batch index,
-so exact repeats collapse and a restart replaces the partial attempt. The
-state of one key is bounded by the batches of one epoch.
+whole epochs under a higher attempt. Exact repeats are dropped by streaming
+deduplication on the batch key. State per (run_id, epoch) is the highest
+attempt seen and running weighted sums for its train and val batches, so a
+restart replaces the partial attempt and state stays small however large an
+epoch is.
 
 Every micro-batch emits the epoch rows it changed. ``foreachBatch`` writes
 them under ``updates/batch_id=<n>``; rewriting one micro-batch after a
@@ -15,10 +16,8 @@ state, so a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,49 +46,59 @@ OUTPUT_SCHEMA = T.StructType(
     ]
 )
 
-STATE_SCHEMA = T.StructType([T.StructField("attempt", T.IntegerType()), T.StructField("batches", T.StringType())])
-
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("train_num", T.DoubleType()),
+        T.StructField("train_den", T.DoubleType()),
+        T.StructField("train_n", T.LongType()),
+        T.StructField("val_num", T.DoubleType()),
+        T.StructField("val_den", T.DoubleType()),
+        T.StructField("val_n", T.LongType()),
+    ]
+)
 
-def _weighted(batches: dict, phase: str) -> float | None:
-    """sum(loss * size) / sum(size) over counted batches of a phase; NaN propagates; None without rows."""
-    num = den = 0.0
-    seen = False
-    for key, (size, loss) in batches.items():
-        if not key.startswith(phase + ":") or loss is None:
-            continue
-        seen = True
-        num += loss * size
-        den += size
-    if not seen or den == 0:
-        return None
-    return num / den
+BATCH_KEY = ["run_id", "epoch", "phase", "batch_idx", "attempt"]
 
 
 def _update(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
+    """Fold new (already deduplicated) batches of one run and epoch into running sums."""
     run_id, epoch = key
-    attempt, batches = -1, {}
     if state.exists:
-        attempt, raw = state.get
-        batches = json.loads(raw)
+        attempt, tn, td, tc, vn, vd, vc = state.get
+    else:
+        attempt, tn, td, tc, vn, vd, vc = -1, 0.0, 0.0, 0, 0.0, 0.0, 0
     for pdf in pdfs:
         top = int(pdf["attempt"].max())
         if top > attempt:
-            attempt, batches = top, {}
-        rows = pdf[pdf["attempt"] == attempt]
-        for phase, idx, size, loss, is_null in zip(rows["phase"], rows["batch_idx"], rows["batch_size"], rows["loss"], rows["loss_is_null"]):
-            value = None if is_null else (float("nan") if np.isnan(loss) else float(loss))
-            batches[f"{phase}:{int(idx)}"] = [int(size), value]
-    # JSON has no NaN; the state keeps it as the text "NaN", which json reads back.
-    state.update((attempt, json.dumps(batches)))
-    val = _weighted(batches, "val")
-    if val is None:
+            # A restart re-logs the epoch: earlier attempts stop counting.
+            attempt, tn, td, tc, vn, vd, vc = top, 0.0, 0.0, 0, 0.0, 0.0, 0
+        rows = pdf[(pdf["attempt"] == attempt) & ~pdf["loss_is_null"]]
+        weighted = rows["loss"] * rows["batch_size"]
+        train = rows["phase"] == "train"
+        val = rows["phase"] == "val"
+        # Plain sums keep NaN, so a NaN loss makes its value NaN.
+        tn += float(weighted[train].sum(skipna=False))
+        td += float(rows["batch_size"][train].sum())
+        tc += int(train.sum())
+        vn += float(weighted[val].sum(skipna=False))
+        vd += float(rows["batch_size"][val].sum())
+        vc += int(val.sum())
+    state.update((attempt, tn, td, tc, vn, vd, vc))
+    if vc == 0:
         return
-    yield pd.DataFrame({"run_id": [run_id], "epoch": [epoch], "train_loss": [_weighted(batches, "train")], "val_loss": [val]})
+    train_loss = tn / td if tc > 0 and td > 0 else None
+    yield pd.DataFrame({"run_id": [run_id], "epoch": [epoch], "train_loss": [train_loss], "val_loss": [vn / vd if vd > 0 else None]})
 
 
 def epoch_updates(batches: DataFrame) -> DataFrame:
-    """Streaming epoch rows (update mode) from a streaming batch loss DataFrame."""
-    prepared = batches.select(
+    """Streaming epoch rows (update mode) from a streaming batch loss DataFrame.
+
+    Exact repeats are removed by Spark's streaming deduplication, whose state
+    is spread over partitions by the batch key; the per-epoch state is then
+    seven numbers, however many batches an epoch has.
+    """
+    prepared = batches.dropDuplicates(BATCH_KEY).select(
         "run_id", "attempt", "epoch", "phase", "batch_idx", "batch_size",
         F.coalesce(F.col("loss"), F.lit(0.0)).alias("loss"),
         F.col("loss").isNull().alias("loss_is_null"),
