@@ -62,7 +62,7 @@ def batch_predict(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEA
 
     head = head_from_table(spark, data_dir, head_id)
     rows = _fold_examples(spark, data_dir, fold).select("image_index", "fmap", "channels", "height", "width")
-    size = rows.select((F.col("channels") * F.col("height") * F.col("width")).alias("n")).distinct().collect()
+    size = rows.select((F.col("channels") * F.col("height") * F.col("width")).alias("n")).distinct().limit(2).collect()
     if len(size) > 1:
         raise ValueError("feature maps of one fold must share one shape")
     scorer = predict_batch_udf(

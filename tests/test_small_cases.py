@@ -268,3 +268,14 @@ def test_cohort_samples_before_the_finding_filter(spark, sf001):
     positives = [r for r in drawn if r.labels[0] == 1]
     # The finding filter sees only the drawn rows, so fewer than n may remain.
     assert len(sampled) == (len(positives) if positives else 20)
+
+
+def test_dense_index_with_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    # One key holds a third of the rows.
+    df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"))
+    rows = dense_index(df, ["k"], "i", num_partitions=4).collect()
+    assert sorted(r.i for r in rows) == list(range(3000))
+    ordered = [r.k for r in sorted(rows, key=lambda r: r.i)]
+    assert ordered == sorted(ordered, key=lambda s: s.encode())
