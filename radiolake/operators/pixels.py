@@ -83,13 +83,39 @@ def corner_weights(n_in: int, n_out: int) -> np.ndarray:
     return w
 
 
+def band(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Source indexes and weights ``(n_out, K)`` of the contiguous non-zero band of each row.
+
+    Each output pixel reads only a few neighbours (2 for plain bilinear,
+    about twice the scale for antialiasing), so gathering the band costs a
+    small fraction of a dense matrix product on full-size images.
+    """
+    nz = weights != 0
+    start = nz.argmax(axis=1)
+    width = nz.sum(axis=1)
+    k = max(1, int(width.max()))
+    offsets = np.arange(k)[None, :]
+    idx = np.minimum(start[:, None] + offsets, weights.shape[1] - 1)
+    vals = np.take_along_axis(weights, idx, axis=1) * (offsets < width[:, None])
+    return idx, vals
+
+
 def resample(img: np.ndarray, out_w: int, out_h: int, antialias: bool) -> np.ndarray:
     """Separable bilinear resampling of every channel, rounded half up to bytes."""
-    wy = axis_weights(img.shape[0], out_h, antialias)
-    wx = axis_weights(img.shape[1], out_w, antialias)
-    h, w, c = img.shape
-    rows = (wy @ img.astype(np.float64).reshape(h, w * c)).reshape(out_h, w, c)
-    out = (rows.transpose(0, 2, 1) @ wx.T).transpose(0, 2, 1)
+    iy, wy = band(axis_weights(img.shape[0], out_h, antialias))
+    ix, wx = band(axis_weights(img.shape[1], out_w, antialias))
+    f = img.astype(np.float64)
+    if max(iy.shape[1], ix.shape[1]) <= 4:
+        # Few taps: accumulate one shifted copy per tap.
+        rows = np.zeros((out_h, f.shape[1], f.shape[2]))
+        for k in range(iy.shape[1]):
+            rows += f[iy[:, k]] * wy[:, k, None, None]
+        out = np.zeros((out_h, out_w, f.shape[2]))
+        for k in range(ix.shape[1]):
+            out += rows[:, ix[:, k]] * wx[None, :, k, None]
+    else:
+        rows = np.einsum("okwc,ok->owc", f[iy], wy)
+        out = np.einsum("opkc,pk->opc", rows[:, ix], wx)
     return np.clip(np.floor(out + 0.5), 0, 255).astype(np.uint8)
 
 
