@@ -97,30 +97,56 @@ def head_probs(head: Head, x: Column) -> Column:
     return F.array(*[sigmoid(z) for z in logits(head, x)])
 
 
-def cam_cells(weights: Column, fmap: Column, channels: Column, hw: Column, relu: bool = False) -> Column:
-    """``cam[i] = sum_k weights[k] * F[k, i]`` over the cells, row-major; optional ReLU on F."""
+def with_cams(fmaps: DataFrame, weights: Sequence[Sequence[float]], relu: bool = False, chunk_rows: int = 256) -> DataFrame:
+    """Add ``_cams``: for every weight row w, ``cam[i] = sum_k w[k] * F[k, i]`` over the cells.
 
-    def value(k, i):
-        v = F.get(fmap, k * hw + i).cast("double")
-        return F.greatest(v, F.lit(0.0)) if relu else v
-
-    return F.transform(
-        F.sequence(F.lit(0), hw - 1),
-        lambda i: F.aggregate(F.sequence(F.lit(0), channels - 1), F.lit(0.0).cast("double"), lambda acc, k: acc + F.get(weights, k) * value(k, i)),
-    )
-
-
-def head_matrix(head: Head) -> Column:
-    return F.array(*[_vec(w) for w in head.weights])
+    One vectorised product per map on Arrow batches (NumPy): with real backbone
+    maps (about 1024 channels by 49 cells, 14 findings) this is ~700k
+    multiply-adds per image, far cheaper vectorised than as interpreted
+    higher-order functions. ``relu`` clips the map at zero first.
+    """
+    import numpy as np
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    from radiolake.operators.images import spread
+
+    w = np.asarray(weights, dtype=np.float64)
+    schema = T.StructType(list(fmaps.schema.fields) + [T.StructField("_cams", T.ArrayType(T.ArrayType(T.DoubleType())))])
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, chunk_rows):
+                chunk = batch.slice(start, chunk_rows)
+                col = chunk.column("fmap")
+                offsets = col.offsets.to_numpy()
+                values = col.values.to_numpy(zero_copy_only=False).astype(np.float64)
+                channels = chunk.column("channels").to_numpy(zero_copy_only=False)
+                flat, inner = [], [0]
+                for i in range(chunk.num_rows):
+                    m = values[offsets[i] : offsets[i + 1]].reshape(int(channels[i]), -1)
+                    if relu:
+                        m = np.maximum(m, 0.0)
+                    # Summing over the channel axis (not the last one) adds channels in
+                    # order, as a sequential sum does; a BLAS product may reorder the
+                    # additions and break exact ties between cells.
+                    cams = (w[:, :, None] * m[None, :, :]).sum(axis=1)
+                    flat.append(cams.reshape(-1))
+                    inner.extend(inner[-1] + cams.shape[1] * (np.arange(cams.shape[0]) + 1))
+                n_rows = chunk.num_rows
+                outer = np.arange(n_rows + 1, dtype=np.int32) * w.shape[0]
+                cells = np.concatenate(flat) if flat else np.zeros(0)
+                nested = pa.ListArray.from_arrays(pa.array(outer), pa.ListArray.from_arrays(pa.array(np.asarray(inner, dtype=np.int32)), pa.array(cells)))
+                yield pa.RecordBatch.from_arrays(list(chunk.columns) + [nested], names=chunk.schema.names + ["_cams"])
+
+    return spread(fmaps).mapInArrow(run, schema)
 
 
 def cam_raw(fmaps: DataFrame, head: Head) -> DataFrame:
     """Raw class activation map per distinct image and finding: no ReLU and no bias."""
-    rows = distinct_maps(fmaps)
-    hw = F.col("height") * F.col("width")
-    cams = F.transform(head_matrix(head), lambda w: cam_cells(w, F.col("fmap"), F.col("channels"), hw))
+    rows = with_cams(distinct_maps(fmaps), head.weights)
     names = F.array(*[F.lit(n) for n in head.labels])
-    return rows.select("image_index", "height", "width", F.posexplode(cams).alias("label_idx", "cam")).select(
+    return rows.select("image_index", "height", "width", F.posexplode("_cams").alias("label_idx", "cam")).select(
         "image_index", F.col("label_idx").cast("int").alias("label_idx"), F.get(names, F.col("label_idx")).alias("label"), "cam", "height", "width"
     )
 
@@ -143,21 +169,17 @@ def label_position(head: Head, label: str, findings: Sequence[str] = MANIFEST_FI
 def cam_minmax(fmaps: DataFrame, head: Head, label: str) -> DataFrame:
     """Byte map of one finding per distinct image, scaled by its own minimum and maximum."""
     k = label_position(head, label)
-    rows = distinct_maps(fmaps)
-    hw = F.col("height") * F.col("width")
-    raw = cam_cells(_vec(head.weights[k]), F.col("fmap"), F.col("channels"), hw)
-    staged = rows.select("image_index", "height", "width", raw.alias("_raw"))
+    rows = with_cams(distinct_maps(fmaps), [head.weights[k]])
+    staged = rows.select("image_index", "height", "width", F.get("_cams", 0).alias("_raw"))
     return staged.select("image_index", F.lit(label).alias("label"), minmax_bytes(F.col("_raw")).alias("cam"), "height", "width")
 
 
 def cam_log_ratio(fmaps: DataFrame, head: Head, label: str, prior: float) -> DataFrame:
     """Per cell ``ln(sigmoid(sum_k w_k max(0, F[k]) + b) / prior)`` for one finding."""
     k = label_position(head, label)
-    rows = distinct_maps(fmaps)
-    hw = F.col("height") * F.col("width")
-    cells = cam_cells(_vec(head.weights[k]), F.col("fmap"), F.col("channels"), hw, relu=True)
+    rows = with_cams(distinct_maps(fmaps), [head.weights[k]], relu=True)
     b = F.lit(head.bias[k])
-    cam = F.transform(cells, lambda z: F.log(sigmoid(z + b) / F.lit(prior)))
+    cam = F.transform(F.get("_cams", 0), lambda z: F.log(sigmoid(z + b) / F.lit(prior)))
     return rows.select("image_index", F.lit(label).alias("label"), cam.alias("cam"), "height", "width")
 
 
@@ -167,10 +189,8 @@ def top_finding(head: Head, fmaps: DataFrame) -> DataFrame:
     Features, probabilities and the raw maps of every finding are separate
     columns, so each is computed once per image; the chosen map is picked by index.
     """
-    rows = with_features(distinct_maps(fmaps))
-    hw = F.col("height") * F.col("width")
-    cams = F.transform(head_matrix(head), lambda w: cam_cells(w, F.col("fmap"), F.col("channels"), hw))
-    staged = rows.select("image_index", "height", "width", head_probs(head, F.col("features")).alias("_p"), cams.alias("_cams"))
+    rows = with_cams(with_features(distinct_maps(fmaps)), head.weights)
+    staged = rows.select("image_index", "height", "width", head_probs(head, F.col("features")).alias("_p"), "_cams")
     m = F.array_max("_p")
     staged = staged.select(
         "image_index", "height", "width", "_p", "_cams",
