@@ -130,47 +130,53 @@ def schedule(epochs: DataFrame, lr0: float = DEFAULT_LR, patience: int = DEFAULT
     )
 
 
-def early_stop(epochs: DataFrame, patience: int = DEFAULT_PATIENCE) -> DataFrame:
-    """Per run: the first epoch at least ``patience`` past the best so far, else the last epoch."""
-    s = schedule(epochs, patience=patience)
+def _stops(s: DataFrame) -> DataFrame:
+    """Per run: the first epoch flagged to stop, else the last epoch, and the epoch count."""
     per_run = s.groupBy("run_id").agg(
         F.min(F.when(F.col("stop_here"), F.col("epoch"))).alias("_first_stop"),
         F.max("epoch").alias("_last"),
-        F.collect_list(F.struct("epoch", "best_epoch")).alias("_eb"),
+        F.count(F.lit(1)).alias("_epochs"),
     )
-    stop = F.coalesce(F.col("_first_stop"), F.col("_last"))
     return per_run.select(
         "run_id",
-        stop.cast("int").alias("stop_epoch"),
-        F.col("_first_stop").isNotNull().alias("stopped"),
-        F.get(F.filter("_eb", lambda e: e["epoch"] == stop), 0)["best_epoch"].cast("int").alias("best_epoch"),
-        F.size(F.filter("_eb", lambda e: e["epoch"] > stop)).alias("epochs_after_stop"),
+        F.coalesce(F.col("_first_stop"), F.col("_last")).cast("int").alias("stop_epoch"),
+        F.col("_first_stop").isNotNull().alias("_stopped"),
+        F.col("_epochs").cast("int").alias("_epochs"),
+    )
+
+
+def _at_stop(s: DataFrame) -> DataFrame:
+    """The schedule row of each run's stop epoch."""
+    stops = _stops(s)
+    return s.join(stops, "run_id").where(F.col("epoch") == F.col("stop_epoch"))
+
+
+def early_stop(epochs: DataFrame, patience: int = DEFAULT_PATIENCE) -> DataFrame:
+    """Per run: the first epoch at least ``patience`` past the best so far, else the last epoch."""
+    s = schedule(epochs, patience=patience)
+    after = s.join(_stops(s).select("run_id", "stop_epoch"), "run_id").groupBy("run_id").agg(
+        F.count_if(F.col("epoch") > F.col("stop_epoch")).cast("int").alias("epochs_after_stop")
+    )
+    return _at_stop(s).join(after, "run_id").select(
+        "run_id",
+        "stop_epoch",
+        F.col("_stopped").alias("stopped"),
+        F.col("best_epoch").cast("int").alias("best_epoch"),
+        "epochs_after_stop",
     )
 
 
 def run_summary(epochs: DataFrame, lr0: float = DEFAULT_LR, patience: int = DEFAULT_PATIENCE) -> DataFrame:
     """Per run: epochs logged, best epoch and loss, decays and final rate up to the stop, stop epoch."""
     s = schedule(epochs, lr0=lr0, patience=patience)
-    per_run = s.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("epochs"),
-        F.min(F.when(F.col("stop_here"), F.col("epoch"))).alias("_first_stop"),
-        F.max("epoch").alias("_last"),
-        F.collect_list(F.struct("epoch", "best_epoch", "best_loss", "n_decays")).alias("_rows"),
-    )
-    stop = F.coalesce(F.col("_first_stop"), F.col("_last"))
-    at_stop = F.get(F.filter("_rows", lambda e: e["epoch"] == stop), 0)
-    staged = per_run.select(
-        "run_id", F.col("epochs").cast("int").alias("epochs"), stop.cast("int").alias("stop_epoch"),
-        F.col("_first_stop").isNotNull().alias("stopped_early"), at_stop.alias("_at"),
-    )
-    best = F.col("_at.best_epoch").cast("int")
-    return staged.select(
+    best = F.col("best_epoch").cast("int")
+    return _at_stop(s).select(
         "run_id",
-        "epochs",
+        F.col("_epochs").alias("epochs"),
         best.alias("best_epoch"),
-        F.when(best >= 0, F.col("_at.best_loss")).alias("best_val_loss"),
-        F.col("_at.n_decays").cast("int").alias("n_decays"),
-        (F.lit(lr0) / F.pow(F.lit(10.0), F.col("_at.n_decays"))).alias("final_lr"),
+        F.when(best >= 0, F.col("best_loss")).alias("best_val_loss"),
+        F.col("n_decays").cast("int").alias("n_decays"),
+        (F.lit(lr0) / F.pow(F.lit(10.0), F.col("n_decays"))).alias("final_lr"),
         "stop_epoch",
-        "stopped_early",
+        F.col("_stopped").alias("stopped_early"),
     )
