@@ -58,3 +58,22 @@ def test_numbering_does_not_depend_on_partitions(spark, keys, parts):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     got = sorted((r.k, r.i) for r in dense_index(df, ["k"], "i", num_partitions=parts).collect())
     assert got == sorted(zip(sorted(keys, key=lambda k: k.encode("utf-8")), range(len(keys))))
+
+
+@pytest.mark.parametrize("job_name", ["auc_per_label", "dense_row_index", "epoch_log", "prevalence_by_fold"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf001, job_name):
+    from radiolake.plans import images, reports, runs
+    from tests.helpers import norm_rows
+
+    job = {"auc_per_label": reports.auc_per_label, "dense_row_index": images.dense_row_index,
+           "epoch_log": runs.epoch_log, "prevalence_by_fold": reports.prevalence_by_fold}[job_name]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(norm_rows([tuple(r) for r in job(spark, sf001).collect()]))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # Floating sums may differ in the last bit with the addition order; values are compared to 6 places.
+    assert results[0] == results[1]
