@@ -61,3 +61,23 @@ def test_manifest_csv(spark):
     assert rows == {"x.png": (1.0, None), "y.png": (None, 0.0)}
     vec = scan_manifest(m.withColumn("patient_id", F.lit(1)), ["atelectasis", "cardiomegaly"]).collect()
     assert sorted(r.n_missing for r in vec) == [1, 1]
+
+
+def test_prepare_from_files(spark):
+    from radiolake.plans.prepare import prepare_from_files
+
+    root = _tree()
+    header = "Path,Sex,Age,Frontal/Lateral,AP/PA," + ",".join(["x"] * 14)
+    os.makedirs(f"{root}/labels")
+    # Made-up label rows for the two test images.
+    with open(f"{root}/labels/train.csv", "w") as f:
+        f.write(header.replace(",".join(["x"] * 14), "No Finding,Enlarged Cardiomediastinum,Cardiomegaly,Lung Opacity,Lung Lesion,Edema,"
+                               "Consolidation,Pneumonia,Atelectasis,Pneumothorax,Pleural Effusion,Pleural Other,Fracture,Support Devices") + "\n")
+        f.write("y/input/train/p 1/s1/a.png,Male,60,Frontal,PA" + ",1.0" * 14 + "\n")
+        f.write("y/input/train/p+2/s1/b.png,Female,50,Frontal,AP" + ",0.0" * 14 + "\n")
+    out = tempfile.mkdtemp(prefix="run-") + "/prep"
+    rows = prepare_from_files(spark, f"{root}/data/input/train/*/*/*.png", f"{root}/labels/train.csv", out, 8, 8).collect()
+    assert sorted((r.image_id, r.variant, r.key) for r in rows) == [(0, 0, "p 1/s1/a.png"), (1, 0, "p+2/s1/b.png"), (2, 1, "p 1/s1/a.png"), (3, 1, "p+2/s1/b.png")]
+    decoded = valid_images(read_image_folder(spark, f"{out}/images/*.jpg")).collect()
+    assert sorted(os.path.basename(r.origin) for r in decoded) == ["0.jpg", "1.jpg", "2.jpg", "3.jpg"]
+    assert all((r.width, r.height) == (8, 8) for r in decoded)
