@@ -279,3 +279,15 @@ def test_dense_index_with_a_hot_key(spark):
     assert sorted(r.i for r in rows) == list(range(3000))
     ordered = [r.k for r in sorted(rows, key=lambda r: r.i)]
     assert ordered == sorted(ordered, key=lambda s: s.encode())
+
+
+def test_cohort_with_subset_keeps_list_repeats(spark, sf001):
+    from radiolake.plans import cohorts, reference_sql
+    from tests.helpers import assert_same_rows, duck
+
+    sql = reference_sql.SELECT_COHORT_SQL.replace(
+        "FROM manifest m", "FROM manifest m JOIN subset_list s ON m.image_index = s.image_index"
+    ).replace("SELECT image_index, fold", "SELECT m.image_index, fold").replace("= m.image_index)", "= m.image_index)")
+    got = cohorts.select_cohort(spark, sf001, fold="train", use_subset=True).collect()
+    want = duck(sf001, sql.replace("fold = 'test'", "fold = 'train'"), ["manifest", "image_files", "subset_list"])
+    assert_same_rows(got, want)
