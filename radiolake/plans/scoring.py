@@ -116,6 +116,7 @@ def score_test_fold(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_H
     sinks.write_csv(preds, f"{out_dir}/predictions")
     aucs = _ordered(metrics.auc_exact(_pairs_from_scored(scored), ["label"]).select("label", "auc"))
     sinks.write_single_csv(aucs, f"{out_dir}/aucs")
+    scored.unpersist()
     return spark.read.option("header", True).schema("label string, auc double").csv(f"{out_dir}/aucs")
 
 

@@ -63,6 +63,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release(result: DataFrame, *persisted: DataFrame) -> DataFrame:
+    """Materialise ``result`` in the checkpoint folder, then drop the cached inputs it came from.
+
+    Jobs that persist a large table to feed several exports return a small
+    result; checkpointing it lets the large table leave the cache without the
+    result being recomputed from it.
+    """
+    kept = cut_lineage(result)
+    for df in persisted:
+        df.unpersist()
+    return kept
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs accept the path."""
     if path.startswith("file://"):
