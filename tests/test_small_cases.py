@@ -291,3 +291,25 @@ def test_cohort_with_subset_keeps_list_repeats(spark, sf001):
     got = cohorts.select_cohort(spark, sf001, fold="train", use_subset=True).collect()
     want = duck(sf001, sql.replace("fold = 'test'", "fold = 'train'"), ["manifest", "image_files", "subset_list"])
     assert_same_rows(got, want)
+
+
+def test_fetch_examples_error_and_drop(spark, sf001):
+    from radiolake.plans import cohorts
+
+    dropped = cohorts.fetch_examples(spark, sf001, fold="test", on_missing="drop").collect()
+    images = {r.image.origin.split("/")[-1] for r in spark.read.parquet(f"{sf001}/radiographs.parquet").collect() if r.image.width > 0}
+    test_rows = [r.image_index for r in spark.read.parquet(f"{sf001}/manifest.parquet").where("fold = 'test'").collect()]
+    assert sorted(r.image_index for r in dropped) == sorted(i for i in test_rows if i in images)
+    if any(i not in images for i in test_rows):
+        with pytest.raises(Exception):
+            cohorts.fetch_examples(spark, sf001, fold="test", on_missing="error").collect()
+
+
+def test_finding_names_are_exact(spark, sf001):
+    from radiolake.plans import cohorts
+
+    n_fold = cohorts.filter_fold(spark, sf001, "test").count()
+    assert cohorts.filter_positive_finding(spark, sf001, "test", "Atelectasis").count() == n_fold
+    assert cohorts.filter_positive_finding(spark, sf001, "test", "any").count() == n_fold
+    positives = cohorts.filter_positive_finding(spark, sf001, "test", "atelectasis").collect()
+    assert positives and all(r.value == 1.0 for r in positives)
