@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return, over tables registered
 under their names. Tests compare the Spark jobs with these statements."""
 
-from radiolake.findings import MANIFEST_FINDINGS
+from radiolake.findings import MANIFEST_FINDINGS, STUDY_LABEL_COLUMNS
 
 
 def _nan(col: str) -> str:
@@ -476,3 +476,25 @@ SELECT 'image' AS side, key, origin AS source FROM i WHERE key NOT IN (SELECT ke
 UNION ALL
 SELECT 'label' AS side, key, path AS source FROM l WHERE key NOT IN (SELECT key FROM i)
 """
+
+SCAN_IMAGES_SQL = """
+SELECT image.origin AS origin, image.height AS height, image.width AS width, image.nChannels AS n_channels,
+       image.mode AS mode, image.data AS data, CAST(octet_length(image.data) AS INTEGER) AS n_bytes
+FROM radiographs WHERE image.width > 0
+"""
+
+# Every row passes the path check or the statement fails, as the job does.
+SCAN_STUDY_LABELS_SQL = f"""
+SELECT {", ".join(STUDY_LABEL_COLUMNS)}
+FROM study_labels
+WHERE CASE WHEN path IS NULL OR strpos(path, {_MARK}) = 0 THEN error('a path lacks the folder marker') ELSE true END
+"""
+
+DUPLICATE_IMAGES_SQL = """
+WITH k AS (
+  SELECT image.origin AS origin,
+         sha256(CAST(concat_ws('x', image.width, image.height, image.nChannels) || ':' AS BLOB) || image.data) AS pixel_hash
+  FROM radiographs WHERE image.width > 0),
+g AS (SELECT pixel_hash, count(*) AS group_size, min(origin) AS first_origin FROM k GROUP BY pixel_hash)
+SELECT origin, pixel_hash, group_size, first_origin FROM k JOIN g USING (pixel_hash)
+"""

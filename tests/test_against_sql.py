@@ -56,6 +56,9 @@ CASES = [
     (scoring.score_test_fold, R.SCORE_TEST_FOLD_SQL),
     (scoring.batch_predict, R.BATCH_PREDICT_SQL),
     (prepare.unmatched_keys, R.UNMATCHED_KEYS_SQL),
+    (images.scan_images, R.SCAN_IMAGES_SQL),
+    (prepare.scan_study_labels, R.SCAN_STUDY_LABELS_SQL),
+    (quality.duplicate_images, R.DUPLICATE_IMAGES_SQL),
 ]
 
 
