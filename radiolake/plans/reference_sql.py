@@ -498,3 +498,66 @@ WITH k AS (
 g AS (SELECT pixel_hash, count(*) AS group_size, min(origin) AS first_origin FROM k GROUP BY pixel_hash)
 SELECT origin, pixel_hash, group_size, first_origin FROM k JOIN g USING (pixel_hash)
 """
+
+# Pixel statements split the hex text of the bytes once into a list of pairs: byte k is b[k + 1].
+_VALID_HEX = """SELECT image.origin AS origin, image.height AS h, image.width AS w, image.nChannels AS c,
+         image.mode AS mode, hex(image.data) AS x, regexp_extract_all(hex(image.data), '..') AS b
+  FROM radiographs WHERE image.width > 0"""
+
+
+def _byte(k: str) -> str:
+    return f"CAST('0x' || b[({k}) + 1] AS INTEGER)"
+
+
+IMAGE_HFLIP_SQL = f"""
+WITH v AS ({_VALID_HEX})
+SELECT origin, h AS height, w AS width, c AS n_channels, mode,
+       unhex(array_to_string(list_transform(range(0, h * w * c),
+           lambda i: b[(i // (w * c)) * w * c + (w - 1 - (i % (w * c)) // c) * c + i % c + 1]), '')) AS data
+FROM v
+"""
+
+IMAGE_TO_GRAY_SQL = f"""
+WITH v AS ({_VALID_HEX})
+SELECT origin, h AS height, w AS width, 1 AS n_channels,
+       CASE WHEN c = 1 THEN unhex(x)
+            ELSE unhex(array_to_string(list_transform(range(0, h * w),
+                lambda p: lpad(hex((299 * {_byte('p * c + 2')} + 587 * {_byte('p * c + 1')} + 114 * {_byte('p * c')} + 500) // 1000), 2, '0')), ''))
+       END AS data
+FROM v
+"""
+
+_MIRRORED = "unhex(array_to_string(list_transform(range(0, h * w * c), lambda i: b[(i // (w * c)) * w * c + (w - 1 - (i % (w * c)) // c) * c + i % c + 1]), ''))"
+
+AUGMENT_UNION_SQL = f"""
+WITH v AS ({_VALID_HEX})
+SELECT origin, 0 AS variant, h AS height, w AS width, c AS n_channels, unhex(x) AS data FROM v
+UNION ALL
+SELECT origin, 1 AS variant, h AS height, w AS width, c AS n_channels, {_MIRRORED} AS data FROM v
+"""
+
+IMAGE_TO_RGB_SQL = f"""
+WITH v AS ({_VALID_HEX})
+SELECT origin, h AS height, w AS width, 3 AS n_channels, 16 AS mode,
+       CASE WHEN c = 3 THEN unhex(x)
+            ELSE unhex(array_to_string(list_transform(range(0, h * w * 3),
+                lambda i: b[(CASE WHEN c = 1 THEN i // 3 ELSE (i // 3) * c + i % 3 END) + 1]), ''))
+       END AS data
+FROM v
+"""
+
+
+def center_crop_sql(size: int = 24) -> str:
+    """The central size x size square of each colour image; offsets are rounded half to even."""
+    half = "CASE WHEN ({d}) % 2 = 0 OR (({d}) // 2) % 2 = 0 THEN ({d}) // 2 ELSE ({d}) // 2 + 1 END"
+    return f"""
+WITH r AS (SELECT origin, height AS h, width AS w, regexp_extract_all(hex(data), '..') AS b FROM ({IMAGE_TO_RGB_SQL}) WHERE height >= {size} AND width >= {size}),
+o AS (SELECT *, {half.format(d=f"w - {size}")} AS l, {half.format(d=f"h - {size}")} AS t FROM r)
+SELECT origin, CAST(l AS INTEGER) AS "left", CAST(t AS INTEGER) AS top, {size} AS height, {size} AS width,
+       unhex(array_to_string(list_transform(range(0, {size * size * 3}),
+           lambda i: b[((t + i // {size * 3}) * w + l + (i % {size * 3}) // 3) * 3 + i % 3 + 1]), '')) AS data
+FROM o
+"""
+
+
+IMAGE_CENTER_CROP_SQL = center_crop_sql(24)

@@ -59,6 +59,11 @@ CASES = [
     (images.scan_images, R.SCAN_IMAGES_SQL),
     (prepare.scan_study_labels, R.SCAN_STUDY_LABELS_SQL),
     (quality.duplicate_images, R.DUPLICATE_IMAGES_SQL),
+    (images.image_hflip, R.IMAGE_HFLIP_SQL),
+    (images.image_to_gray, R.IMAGE_TO_GRAY_SQL),
+    (images.augment_union, R.AUGMENT_UNION_SQL),
+    (images.image_to_rgb, R.IMAGE_TO_RGB_SQL),
+    (images.image_center_crop, R.IMAGE_CENTER_CROP_SQL),
 ]
 
 
