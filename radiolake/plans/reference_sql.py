@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return, over tables registered
 under their names. Tests compare the Spark jobs with these statements."""
 
-from radiolake.findings import MANIFEST_FINDINGS, STUDY_LABEL_COLUMNS
+from radiolake.findings import CHANNEL_MEANS, CHANNEL_STDS, MANIFEST_FINDINGS, STUDY_LABEL_COLUMNS
 
 
 def _nan(col: str) -> str:
@@ -561,3 +561,22 @@ FROM o
 
 
 IMAGE_CENTER_CROP_SQL = center_crop_sql(24)
+
+
+def _tensor_sql(normalize: bool) -> str:
+    """Channel-major R, G, B values of each colour image, byte / 255, normalised per channel if asked."""
+    value = "CAST(CAST('0x' || b[(i % (h * w)) * 3 + (2 - i // (h * w)) + 1] AS INTEGER) AS DOUBLE) / 255"
+    if normalize:
+        means = ", ".join(repr(m) for m in CHANNEL_MEANS)
+        stds = ", ".join(repr(s) for s in CHANNEL_STDS)
+        value = f"({value} - ([{means}]::DOUBLE[])[i // (h * w) + 1]) / ([{stds}]::DOUBLE[])[i // (h * w) + 1]"
+    return f"""
+WITH r AS (SELECT origin, height AS h, width AS w, regexp_extract_all(hex(data), '..') AS b FROM ({IMAGE_TO_RGB_SQL}))
+SELECT origin, list_transform(range(0, 3 * h * w), lambda i: CAST({value} AS FLOAT)) AS tensor, [3, h, w] AS shape
+FROM r
+"""
+
+
+IMAGE_TO_TENSOR_SQL = _tensor_sql(False)
+
+TENSOR_NORMALIZE_SQL = _tensor_sql(True)

@@ -64,6 +64,8 @@ CASES = [
     (images.augment_union, R.AUGMENT_UNION_SQL),
     (images.image_to_rgb, R.IMAGE_TO_RGB_SQL),
     (images.image_center_crop, R.IMAGE_CENTER_CROP_SQL),
+    (images.image_to_tensor, R.IMAGE_TO_TENSOR_SQL),
+    (images.tensor_normalize, R.TENSOR_NORMALIZE_SQL),
 ]
 
 
