@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain, filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,6 @@ from radiolake.session import scratch_dir
 END_ID = 2
 #: Words whose ids a worker remembers before it starts anew (about 250 MB).
 REMEMBERED_WORDS = 1_500_000
-_SEPARATOR = "\x01"
 #: Token ids repeat, so they are stored by dictionary; ids and offsets rise, so they are stored as differences.
 WRITER_OPTIONS = {
     "compression": "zstd",
@@ -33,12 +32,31 @@ WRITER_OPTIONS = {
 _COLUMNS = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 
 
+def _byte_letters() -> dict[int, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, others from 256 up."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - printable))}
+
+
+class _Remembered(dict[bytes, bytes]):
+    """Ids by word; a word's first look-up encodes it."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins words across white space.
 
     Each distinct word is encoded once and remembered, as most of a corpus is
-    repeated words. New words go through the tokenizer in one call, parted by
-    a control character that is a token of its own.
+    repeated words. Words of letters alone, with at most one closing mark, go
+    straight to the tokenizer's vocabulary model, if a trial shows that this
+    gives the same ids; all others go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -46,35 +64,40 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.separator = self._ids(_SEPARATOR)
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-
-    def _learn(self, words: list[bytes]) -> None:
-        mark = _SEPARATOR.encode()
-        plain = [w for w in words if mark not in w]
-        self.known.update((w, self._ids(w.decode()).tobytes()) for w in words if mark in w)
-        if plain:
-            ids = self._ids((b" " + mark + b" ").join(plain).decode())
-            ends = np.flatnonzero(ids == self.separator[0])
-            raw = ids.tobytes()
-            cuts = [-1, *ends.tolist(), len(ids)]
-            if len(cuts) != len(plain) + 1:
-                self.known.update((w, self._ids(w.decode()).tobytes()) for w in plain)
-                return
-            self.known.update((w, raw[4 * (a + 1) : 4 * b]) for w, a, b in zip(plain, cuts, cuts[1:]))
+        self.model = self.tokenizer.model
+        self.known = _Remembered(self._learn)
+        self.letters: dict[str, bytes] = {}
+        self.byte_letters = _byte_letters()
+        self.marks = {m: self._ids(m) for m in ".,"}
+        trial = "Straßenbähnchen Éventuellement unquestionably"
+        self.direct = all(self._ids(w + m) == self._from_model(w.lower()) + self.marks[m] for w in trial.split() for m in self.marks)
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32).tobytes()
+
+    def _from_model(self, letters: str) -> bytes:
+        """Ids of a lower-case word of letters."""
+        if letters not in self.letters:
+            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.byte_letters)
+            self.letters[letters] = np.array([t.id for t in self.model.tokenize(spelled)], np.int32).tobytes()
+        return self.letters[letters]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        mark = self.marks.get(text[-1])
+        letters = text if mark is None else text[:-1]
+        lower = letters.lower()
+        # Sigma has two lower-case forms, so it is left to the tokenizer.
+        if self.direct and letters.isalpha() and lower.isalpha() and is_normalized("NFC", letters) and "Σ" not in letters:
+            return self._from_model(lower) + (mark or b"")
+        return self._ids(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        words = [t.encode().split() for t in texts]
-        new = list(dict.fromkeys(filterfalse(self.known.__contains__, chain.from_iterable(words))))
-        if new:
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            self.letters.clear()
+        return [b"".join(map(self.known.__getitem__, t.encode().split())) for t in texts]
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from tokenizers import Tokenizer
 
-from radiolake.llm import queries
+from radiolake.llm import queries, tokens
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -231,3 +231,14 @@ def test_chat_perspectives(spark, data_dir):
         assert r["trained"] == (r["shown_role"] == "assistant")
         masked = r["rendered"][r["mask_start"] : r["mask_end"]]
         assert masked.endswith("<|im_end|>") if r["trained"] else masked == ""
+
+
+def test_word_encoder_equals_tokenizer():
+    """Odd strings made up for the test: marks, digits, other scripts, special-token text, control characters."""
+    pieces = ["The", "the,", "ÉTÉ", "été.", "e\u0301te\u0301", "ΟΔΟΣ", "İstanbul", "a.b", "...", "don't", "x2y", "<|endoftext|>", "<|ENDOFTEXT|>", "\x01", "\x1c", "a\xa0b", "漢字", "ǅ", "ß", "ªº", "👍🏽", ".", ",", "q\u200bz"]
+    texts = ["", " ", *pieces, *(f"{a}{sep}{b}" for a in pieces for b in pieces for sep in (" ", "\n", ""))]
+    encoder = tokens.WordEncoder(queries.tokenizer_file())
+    assert encoder.direct
+    whole = Tokenizer.from_file(queries.tokenizer_file())
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert list(struct.unpack(f"<{len(ids) // 4}i", ids)) == whole.encode(text, add_special_tokens=False).ids, text
