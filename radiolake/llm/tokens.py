@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from radiolake.session import scratch_dir
 
 END_ID = 2
-#: Words whose ids a worker remembers before it starts anew (about 250 MB).
-REMEMBERED_WORDS = 1_500_000
+#: Words whose ids a worker remembers before it starts anew (about 150 MB).
+REMEMBERED_WORDS = 800_000
 #: Token ids repeat, so they are stored by dictionary; ids and offsets rise, so they are stored as differences.
 WRITER_OPTIONS = {
     "compression": "zstd",
