@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from radiolake.findings import MANIFEST_FINDINGS
 from radiolake.functions.labels import label_vector
 from radiolake.functions.text import last_segment
-from radiolake.operators.indexing import dense_index
-
-# Above this many rows an exact sample is drawn by dense numbering instead of a top-k.
-TOP_K_SAMPLE_LIMIT = 200_000
+from radiolake.operators.indexing import dense_index, numbered_copies
 
 
 def filter_fold(manifest: DataFrame, fold: str) -> DataFrame:
@@ -48,20 +45,17 @@ def semi_join_available(manifest: DataFrame, files: DataFrame) -> DataFrame:
 def sample_exact_n(rows: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows drawn without replacement when 0 < n < count, else every row.
 
-    Each row gets a seeded hash of its contents; the ``n`` smallest win.
-    Every row counts, repeats too; the same seed gives the same rows.
-    Small ``n`` runs as a distributed top-k; large ``n`` numbers the rows
-    densely by hash (two-level, no single-task sort) and keeps ids below n.
+    Each row gets a seeded hash of its contents and of its number among equal
+    rows, so copies are drawn independently; the ``n`` smallest win. Rows are
+    numbered densely by hash, without a single-task sort, at every size. The
+    same seed gives the same rows.
     """
     if n <= 0:
         return rows
     cols = rows.columns
-    order = F.xxhash64(F.lit(seed), F.lit("sample"), *[F.col(c) for c in cols])
-    keyed = rows.withColumn("_draw", order)
-    if n <= TOP_K_SAMPLE_LIMIT:
-        return keyed.orderBy("_draw", *cols).limit(n).drop("_draw")
-    numbered = dense_index(keyed, ["_draw", *cols], "_pos")
-    return numbered.where(F.col("_pos") < n).drop("_draw", "_pos")
+    draw = F.xxhash64(F.lit(seed), F.lit("sample"), "_copy", *[F.col(c) for c in cols])
+    numbered = dense_index(numbered_copies(rows, "_copy").withColumn("_draw", draw), ["_draw", *cols, "_copy"], "_pos")
+    return numbered.where(F.col("_pos") < n).select(*cols)
 
 
 def with_label_vector(rows: DataFrame, findings: Sequence[str] = MANIFEST_FINDINGS) -> DataFrame:
@@ -89,7 +83,6 @@ def attach_images(cohort: DataFrame, images: DataFrame, on_missing: str = "error
     if on_missing == "drop":
         return cohort.join(images, "image_index", "inner")
     joined = cohort.join(images, "image_index", "left")
-    check = F.when(
-        F.col("origin").isNull(), F.raise_error(F.concat(F.lit("no image for "), F.col("image_index")))
-    ).otherwise(F.col("origin"))
-    return joined.withColumn("origin", check)
+    # The check is a filter: a column nobody reads would be dropped, and the check with it.
+    found = F.when(F.col("origin").isNotNull(), True).otherwise(F.raise_error(F.concat(F.lit("no image for "), F.col("image_index"))).cast("boolean"))
+    return joined.where(found)

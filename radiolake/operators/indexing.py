@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 from radiolake.session import cut_lineage
 
 
+def numbered_copies(df: DataFrame, number: str) -> DataFrame:
+    """Every row with a ``number`` that tells equal rows apart: 1 to the count of its copies.
+
+    Rows are counted and repeated again, so the numbers don't depend on how
+    the table is partitioned, and copies of one row never meet in one task.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(number))
+    return counted.withColumn(number, F.explode(F.sequence(F.lit(1).cast("long"), number)))
+
+
 def dense_index(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -82,6 +92,7 @@ def assign_batches(
         numbered = dense_index(rows, list(order_cols), "position", group_cols=groups)
     else:
         e = F.col(epoch) if isinstance(epoch, str) else F.lit(epoch)
-        draw = F.xxhash64(F.lit(shuffle_seed), e, F.lit("batch"), *[F.col(c) for c in rows.columns if c != epoch])
-        numbered = dense_index(rows.withColumn("_draw", draw), ["_draw", *order_cols], "position", group_cols=groups).drop("_draw")
+        draw = F.xxhash64(F.lit(shuffle_seed), e, F.lit("batch"), "_copy", *[F.col(c) for c in rows.columns if c != epoch])
+        drawn = numbered_copies(rows, "_copy").withColumn("_draw", draw)
+        numbered = dense_index(drawn, ["_draw", *order_cols], "position", group_cols=groups).drop("_draw", "_copy")
     return numbered.withColumn("batch", F.floor(F.col("position") / batch_size).cast("long"))

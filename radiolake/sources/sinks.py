@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from radiolake.session import as_uri, require_absent
 
 
+# Spark's CSV writer trims outer spaces unless told otherwise.
+_AS_IT_IS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def write_single_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` as exactly one CSV part with a header; fail when ``folder`` exists.
 
@@ -16,18 +20,18 @@ def write_single_csv(df: DataFrame, folder: str) -> None:
     before it keep their parallelism; only the final write is one task.
     """
     require_absent(folder)
-    df.repartition(1).write.mode("errorifexists").option("header", True).csv(folder)
+    df.repartition(1).write.mode("errorifexists").options(**_AS_IT_IS).csv(folder)
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` as CSV parts with headers; fail when ``folder`` exists."""
     require_absent(folder)
-    df.write.mode("errorifexists").option("header", True).csv(folder)
+    df.write.mode("errorifexists").options(**_AS_IT_IS).csv(folder)
 
 
 def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
     """Read a CSV export back with its header, every column as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(folder)
+    return spark.read.options(**_AS_IT_IS).option("inferSchema", False).csv(folder)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
