@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiolake.llm.storage import small_or_shuffled, stored
+from radiolake.llm.storage import stored
 
 #: Shortest line key, in code points, that counts as repeated, and in how many documents.
 MIN_CHARS = 40
@@ -122,5 +122,5 @@ def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFra
         runs.add(part if high is None else part.where(F.col("doc_id") < high))
     losing = repeated.join(runs.all(), ["hi", "lo"]).where(F.col("keeper") != F.col("doc_id"))
     drops = stored(losing.groupBy("doc_id").agg(F.collect_set(F.struct("hi", "lo")).alias("drops")), "dropped-lines")
-    joined = documents.select("doc_id", "text").join(small_or_shuffled(drops, 100_000), "doc_id", "left").select("doc_id", "text", "drops")
+    joined = documents.select("doc_id", "text").join(drops, "doc_id", "left").select("doc_id", "text", "drops")
     return joined.mapInArrow(_without_lines, "doc_id long, n_lines long, n_dropped long, kept string, kept_sha256 string")
