@@ -111,8 +111,9 @@ def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFra
     too, but loses and keeps nothing.
     """
     lines = stored(documents.select("doc_id", "text").mapInArrow(_line_keys, _LINE), "line-keys")
-    frequent = lines.groupBy("hi", "lo").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_DOCUMENTS).drop("n")
-    repeated = stored(lines.join(frequent, ["hi", "lo"]).where("doc_id is not null"), "repeated-lines")
+    # Stored before the join, so that Spark can split a line that very many documents hold.
+    frequent = stored(lines.groupBy("hi", "lo").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_DOCUMENTS).drop("n"), "frequent-lines")
+    repeated = stored(lines.join(frequent.hint("merge"), ["hi", "lo"]).where("doc_id is not null"), "repeated-lines")
     shares = F.array(*[F.lit(i / batches) for i in range(1, batches)])
     cuts = repeated.agg(F.percentile_approx("doc_id", shares)).first()[0] or []
     bounds = [None, *sorted(set(cuts)), None]
@@ -122,5 +123,6 @@ def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFra
         runs.add(part if high is None else part.where(F.col("doc_id") < high))
     losing = repeated.join(runs.all(), ["hi", "lo"]).where(F.col("keeper") != F.col("doc_id"))
     drops = stored(losing.groupBy("doc_id").agg(F.collect_set(F.struct("hi", "lo")).alias("drops")), "dropped-lines")
-    joined = documents.select("doc_id", "text").join(drops, "doc_id", "left").select("doc_id", "text", "drops")
+    # The drops grow with the corpus, so texts are always shuffled to them.
+    joined = documents.select("doc_id", "text").join(drops.hint("merge"), "doc_id", "left").select("doc_id", "text", "drops")
     return joined.mapInArrow(_without_lines, "doc_id long, n_lines long, n_dropped long, kept string, kept_sha256 string")
