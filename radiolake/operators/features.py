@@ -1,4 +1,4 @@
-"""Pooled features and the multi-label sigmoid head, as JVM expressions.
+"""Pooled features, the multi-label sigmoid head and activation maps.
 
 A head is 14 weight rows and biases: small and fixed by the label count, so
 it is read once on the driver and inlined as literals; no join is needed.
@@ -6,9 +6,11 @@ it is read once on the driver and inlined as literals; no join is needed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,33 +61,58 @@ def _vec(values: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def pooled_features(fmap: Column, channels: Column, height: Column, width: Column) -> Column:
-    """Per channel, the mean over cells of max(0, value): global average pooling after ReLU."""
-    hw = height * width
-    return F.transform(
-        F.sequence(F.lit(0), channels - 1),
-        lambda c: F.aggregate(
-            F.slice(fmap, c * hw + 1, hw), F.lit(0.0).cast("double"), lambda acc, v: acc + F.greatest(v.cast("double"), F.lit(0.0))
-        )
-        / hw,
-    )
+def reduced_maps(fmaps: DataFrame, head: Head | None = None, weights: Sequence[Sequence[float]] = (), relu: bool = False, chunk_rows: int = 256) -> DataFrame:
+    """What scoring and explaining need of every feature map, computed where the map is read.
 
+    Returns ``image_index``, ``height``, ``width``; ``features``, per channel
+    the mean over cells of max(0, value); ``logits`` of ``head``; and
+    ``cams``, for every row w of ``weights`` the map ``sum_k w[k] * F[k, i]``
+    over the cells i (``relu`` clips F at zero first). Repeated maps give
+    repeated rows: these are far smaller than the maps, so callers remove the
+    repeats from them and no map is ever shuffled.
+    """
+    w = np.asarray(weights, dtype=np.float64)
+    head_w = np.asarray(head.weights, dtype=np.float64).T if head else None
+    bias = np.asarray(head.bias, dtype=np.float64) if head else None
+    doubles = pa.list_(pa.float64())
 
-def distinct_maps(fmaps: DataFrame) -> DataFrame:
-    """One row per image: maps equal in image_index are exact copies, so a hash distinct suffices."""
-    return fmaps.select("image_index", "channels", "height", "width", "fmap").distinct()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, chunk_rows):
+                chunk = batch.slice(start, chunk_rows)
+                col = chunk.column("fmap")
+                offsets, values = col.offsets.to_numpy(), col.values.to_numpy(zero_copy_only=False)
+                features, logit, cams = [], [], []
+                for i, channels in enumerate(chunk.column("channels").to_pylist()):
+                    m = values[offsets[i] : offsets[i + 1]].astype(np.float64).reshape(channels, -1)
+                    positive = np.maximum(m, 0.0)
+                    # All sums run over a first axis, which adds in order; a BLAS product
+                    # may reorder the additions and break exact ties.
+                    x = np.ascontiguousarray(positive.T).sum(axis=0) / m.shape[1]
+                    features.append(x)
+                    logit.append((x[:, None] * head_w).sum(axis=0) + bias if head else None)
+                    cams.append([(v[:, None] * (positive if relu else m)).sum(axis=0) for v in w])
+                arrays = [pa.array(features, doubles), pa.array(logit, doubles), pa.array(cams, pa.list_(doubles))]
+                names = ["image_index", "height", "width"]
+                yield pa.RecordBatch.from_arrays([*(chunk.column(c) for c in names), *arrays], [*names, "features", "logits", "cams"])
+
+    schema = "image_index string, height int, width int, features array<double>, logits array<double>, cams array<array<double>>"
+    return fmaps.select("image_index", "channels", "height", "width", "fmap").mapInArrow(run, schema)
+
+
+def _one_per_image(rows: DataFrame) -> DataFrame:
+    """Maps equal in image_index are copies."""
+    return rows.dropDuplicates(["image_index"])
 
 
-def with_features(fmaps: DataFrame) -> DataFrame:
-    """Add ``features`` as its own column, so later expressions read it instead of recomputing it."""
-    return fmaps.withColumn("features", pooled_features(F.col("fmap"), F.col("channels"), F.col("height"), F.col("width")))
+def global_avg_pool(fmaps: DataFrame) -> DataFrame:
+    """One pooled feature vector per distinct image."""
+    return _one_per_image(reduced_maps(fmaps).select("image_index", "features"))
 
 
-def global_avg_pool(fmaps: DataFrame) -> DataFrame:
-    """One pooled feature vector per distinct image (maps equal in image_index are copies)."""
-    return distinct_maps(fmaps).select(
-        "image_index", pooled_features(F.col("fmap"), F.col("channels"), F.col("height"), F.col("width")).alias("features")
-    )
+def head_scores(fmaps: DataFrame, head: Head) -> DataFrame:
+    """``probs`` of every distinct image under a head."""
+    return _one_per_image(reduced_maps(fmaps, head).select("image_index", F.transform("logits", sigmoid).alias("probs")))
 
 
 def logits(head: Head, x: Column) -> list[Column]:
@@ -97,60 +124,21 @@ def head_probs(head: Head, x: Column) -> Column:
     return F.array(*[sigmoid(z) for z in logits(head, x)])
 
 
-def with_cams(fmaps: DataFrame, weights: Sequence[Sequence[float]], relu: bool = False, chunk_rows: int = 256) -> DataFrame:
-    """Add ``_cams``: for every weight row w, ``cam[i] = sum_k w[k] * F[k, i]`` over the cells.
-
-    One vectorised product per map on Arrow batches (NumPy): with real backbone
-    maps (about 1024 channels by 49 cells, 14 findings) this is ~700k
-    multiply-adds per image, far cheaper vectorised than as interpreted
-    higher-order functions. ``relu`` clips the map at zero first.
-    """
-    import numpy as np
-    import pyarrow as pa
-    from pyspark.sql import types as T
-
-    from radiolake.operators.images import spread
-
-    w = np.asarray(weights, dtype=np.float64)
-    schema = T.StructType(list(fmaps.schema.fields) + [T.StructField("_cams", T.ArrayType(T.ArrayType(T.DoubleType())))])
-
-    def run(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, chunk_rows):
-                chunk = batch.slice(start, chunk_rows)
-                col = chunk.column("fmap")
-                offsets = col.offsets.to_numpy()
-                values = col.values.to_numpy(zero_copy_only=False).astype(np.float64)
-                channels = chunk.column("channels").to_numpy(zero_copy_only=False)
-                flat, inner = [], [0]
-                for i in range(chunk.num_rows):
-                    m = values[offsets[i] : offsets[i + 1]].reshape(int(channels[i]), -1)
-                    if relu:
-                        m = np.maximum(m, 0.0)
-                    # Summing over the channel axis (not the last one) adds channels in
-                    # order, as a sequential sum does; a BLAS product may reorder the
-                    # additions and break exact ties between cells.
-                    cams = (w[:, :, None] * m[None, :, :]).sum(axis=1)
-                    flat.append(cams.reshape(-1))
-                    inner.extend(inner[-1] + cams.shape[1] * (np.arange(cams.shape[0]) + 1))
-                n_rows = chunk.num_rows
-                outer = np.arange(n_rows + 1, dtype=np.int32) * w.shape[0]
-                cells = np.concatenate(flat) if flat else np.zeros(0)
-                nested = pa.ListArray.from_arrays(pa.array(outer), pa.ListArray.from_arrays(pa.array(np.asarray(inner, dtype=np.int32)), pa.array(cells)))
-                yield pa.RecordBatch.from_arrays(list(chunk.columns) + [nested], names=chunk.schema.names + ["_cams"])
-
-    return spread(fmaps).mapInArrow(run, schema)
-
-
 def cam_raw(fmaps: DataFrame, head: Head) -> DataFrame:
     """Raw class activation map per distinct image and finding: no ReLU and no bias."""
-    rows = with_cams(distinct_maps(fmaps), head.weights)
+    rows = _one_per_image(reduced_maps(fmaps, weights=head.weights).select("image_index", "height", "width", "cams"))
     names = F.array(*[F.lit(n) for n in head.labels])
-    return rows.select("image_index", "height", "width", F.posexplode("_cams").alias("label_idx", "cam")).select(
+    return rows.select("image_index", "height", "width", F.posexplode("cams").alias("label_idx", "cam")).select(
         "image_index", F.col("label_idx").cast("int").alias("label_idx"), F.get(names, F.col("label_idx")).alias("label"), "cam", "height", "width"
     )
 
 
+def finding_map(fmaps: DataFrame, head: Head, label: str, relu: bool = False) -> DataFrame:
+    """The raw activation map ``cam`` of one finding per distinct image."""
+    rows = reduced_maps(fmaps, weights=[head.weights[label_position(head, label)]], relu=relu)
+    return _one_per_image(rows.select("image_index", F.get("cams", 0).alias("cam"), "height", "width"))
+
+
 def minmax_bytes(cam: Column) -> Column:
     """``floor(255 * (v - min) / (max - min))`` per cell; all zeros for a constant map.
 
@@ -168,41 +156,27 @@ def label_position(head: Head, label: str, findings: Sequence[str] = MANIFEST_FI
 
 def cam_minmax(fmaps: DataFrame, head: Head, label: str) -> DataFrame:
     """Byte map of one finding per distinct image, scaled by its own minimum and maximum."""
-    k = label_position(head, label)
-    rows = with_cams(distinct_maps(fmaps), [head.weights[k]])
-    staged = rows.select("image_index", "height", "width", F.get("_cams", 0).alias("_raw"))
-    return staged.select("image_index", F.lit(label).alias("label"), minmax_bytes(F.col("_raw")).alias("cam"), "height", "width")
+    return finding_map(fmaps, head, label).select("image_index", F.lit(label).alias("label"), minmax_bytes(F.col("cam")).alias("cam"), "height", "width")
 
 
 def cam_log_ratio(fmaps: DataFrame, head: Head, label: str, prior: float) -> DataFrame:
     """Per cell ``ln(sigmoid(sum_k w_k max(0, F[k]) + b) / prior)`` for one finding."""
-    k = label_position(head, label)
-    rows = with_cams(distinct_maps(fmaps), [head.weights[k]], relu=True)
-    b = F.lit(head.bias[k])
-    cam = F.transform(F.get("_cams", 0), lambda z: F.log(sigmoid(z + b) / F.lit(prior)))
-    return rows.select("image_index", F.lit(label).alias("label"), cam.alias("cam"), "height", "width")
+    b = F.lit(head.bias[label_position(head, label)])
+    cam = F.transform("cam", lambda z: F.log(sigmoid(z + b) / F.lit(prior)))
+    return finding_map(fmaps, head, label, relu=True).select("image_index", F.lit(label).alias("label"), cam.alias("cam"), "height", "width")
 
 
 def top_finding(head: Head, fmaps: DataFrame) -> DataFrame:
-    """Top finding of each distinct image under the head, its softmax share and its byte map.
+    """Probabilities, top finding, its softmax share and its byte map for each distinct image.
 
-    Features, probabilities and the raw maps of every finding are separate
-    columns, so each is computed once per image; the chosen map is picked by index.
+    Only the top finding's map leaves the stage that reads the feature maps.
     """
-    rows = with_cams(with_features(distinct_maps(fmaps)), head.weights)
-    staged = rows.select("image_index", "height", "width", head_probs(head, F.col("features")).alias("_p"), "_cams")
-    m = F.array_max("_p")
-    staged = staged.select(
-        "image_index", "height", "width", "_p", "_cams",
-        (F.array_position(F.col("_p"), m) - 1).cast("int").alias("top_idx"),
-        m.alias("top_prob"),
-    )
+    rows = reduced_maps(fmaps, head, head.weights).select("image_index", "height", "width", F.transform("logits", sigmoid).alias("probs"), "cams")
+    top = (F.array_position("probs", F.array_max("probs")) - 1).cast("int")
+    picked = _one_per_image(rows.withColumn("top_idx", top).select("image_index", "height", "width", "probs", "top_idx", F.get("cams", "top_idx").alias("_raw")))
     names = F.array(*[F.lit(n) for n in head.labels])
-    picked = staged.select(
-        "image_index", "top_idx", F.get(names, F.col("top_idx")).alias("top_label"), "top_prob",
-        (F.exp("top_prob") / F.aggregate("_p", F.lit(0.0).cast("double"), lambda acc, v: acc + F.exp(v))).alias("top_softmax"),
-        F.get("_cams", F.col("top_idx")).alias("_raw"), "height", "width",
-    )
+    share = F.exp(F.array_max("probs")) / F.aggregate("probs", F.lit(0.0).cast("double"), lambda acc, v: acc + F.exp(v))
     return picked.select(
-        "image_index", "top_idx", "top_label", "top_prob", "top_softmax", minmax_bytes(F.col("_raw")).alias("cam"), "height", "width"
+        "image_index", "probs", "top_idx", F.get(names, "top_idx").alias("top_label"), F.array_max("probs").alias("top_prob"),
+        share.alias("top_softmax"), minmax_bytes(F.col("_raw")).alias("cam"), "height", "width",
     )

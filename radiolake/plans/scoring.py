@@ -28,15 +28,7 @@ def global_avg_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 def sigmoid_head(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEAD) -> DataFrame:
     """Probability per finding for every pooled feature vector under a saved head."""
     head = head_from_table(spark, data_dir, head_id)
-    pooled = feat.global_avg_pool(read_table(spark, data_dir, "feature_maps"))
-    return pooled.select("image_index", feat.head_probs(head, F.col("features")).alias("probs"))
-
-
-def _fold_examples(spark: SparkSession, data_dir: str, fold: str) -> DataFrame:
-    """Distinct manifest rows of a fold joined to their distinct feature maps."""
-    manifest = read_table(spark, data_dir, "manifest").where(F.col("fold") == F.lit(fold)).distinct()
-    fmaps = feat.distinct_maps(read_table(spark, data_dir, "feature_maps"))
-    return manifest.join(fmaps, "image_index", "inner")
+    return feat.head_scores(read_table(spark, data_dir, "feature_maps"), head)
 
 
 def _model_fn(head: feat.Head):
@@ -61,26 +53,29 @@ def batch_predict(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEA
     from pyspark.ml.functions import predict_batch_udf
 
     head = head_from_table(spark, data_dir, head_id)
-    rows = _fold_examples(spark, data_dir, fold).select("image_index", "fmap", "channels", "height", "width")
-    size = rows.select((F.col("channels") * F.col("height") * F.col("width")).alias("n")).distinct().limit(2).collect()
+    fmaps = read_table(spark, data_dir, "feature_maps")
+    size = fmaps.select((F.col("channels") * F.col("height") * F.col("width")).alias("n")).distinct().limit(2).collect()
     if len(size) > 1:
-        raise ValueError("feature maps of one fold must share one shape")
+        raise ValueError("feature maps must share one shape")
     scorer = predict_batch_udf(
         _model_fn(head),
         return_type=T.ArrayType(T.FloatType()),
         batch_size=batch_size,
         input_tensor_shapes=[[size[0]["n"]]] if size else None,
     )
-    # One row per image: manifest rows that repeat an image with other values count once.
-    images = rows.dropDuplicates(["image_index"])
-    keys = assign_batches(images.select("image_index"), ["image_index"], batch_size)
-    scored = images.select("image_index", scorer(F.col("fmap")).alias("probs"))
+    # Maps are scored where they are read; only keys and scores are shuffled.
+    names = read_table(spark, data_dir, "manifest").where(F.col("fold") == F.lit(fold)).select("image_index")
+    images = fmaps.select("image_index").distinct().join(names, "image_index", "left_semi")
+    keys = assign_batches(images, ["image_index"], batch_size)
+    scored = fmaps.select("image_index", scorer(F.col("fmap")).alias("probs")).dropDuplicates(["image_index"])
     return keys.join(scored, "image_index").select("image_index", "position", "batch", "probs")
 
 
 def _scored_test(spark: SparkSession, data_dir: str, head: feat.Head) -> DataFrame:
-    ex = feat.with_features(_fold_examples(spark, data_dir, "test"))
-    return ex.select("image_index", feat.head_probs(head, F.col("features")).alias("probs"), label_vector().alias("labels"))
+    """Distinct test-fold rows of the manifest with the head's ``probs`` and their truths as ``labels``."""
+    manifest = read_table(spark, data_dir, "manifest").where(F.col("fold") == "test").distinct()
+    scores = feat.head_scores(read_table(spark, data_dir, "feature_maps"), head)
+    return manifest.join(scores, "image_index").select("image_index", "probs", label_vector().alias("labels"))
 
 
 def predictions_wide(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEAD) -> DataFrame:
