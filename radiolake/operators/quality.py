@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radiolake.session import cut_lineage
+
 
 def duplicate_images(images: DataFrame) -> DataFrame:
     """Every valid image with the size of its pixel-duplicate group and the group's first origin.
@@ -14,10 +16,12 @@ def duplicate_images(images: DataFrame) -> DataFrame:
     combined, so a very large group costs one row per task) is joined back,
     so no pairs are formed however large a group is.
     """
-    keyed = images.select(
+    # Checkpointed, so that pixels are read and hashed once for both uses.
+    hashed = images.select(
         "origin",
         F.sha2(F.concat(F.concat_ws("x", "width", "height", "n_channels").cast("binary"), F.lit(":").cast("binary"), F.col("data")), 256).alias("pixel_hash"),
     )
+    keyed = cut_lineage(hashed)
     groups = keyed.groupBy("pixel_hash").agg(F.count(F.lit(1)).alias("group_size"), F.min("origin").alias("first_origin"))
     return keyed.join(groups, "pixel_hash").select("origin", "pixel_hash", "group_size", "first_origin")
 

@@ -12,7 +12,7 @@ from radiolake.functions.labels import label_vector
 from radiolake.operators import features as feat
 from radiolake.operators import metrics
 from radiolake.operators.indexing import assign_batches
-from radiolake.session import read_table, scratch_dir
+from radiolake.session import read_table, require_absent, scratch_dir
 from radiolake.sources import models, sinks
 
 
@@ -105,6 +105,8 @@ def _ordered(aucs: DataFrame) -> DataFrame:
 def score_test_fold(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEAD, out_dir: str | None = None) -> DataFrame:
     """Score the test fold with a saved head, export predictions and AUCs as CSV, return the AUCs."""
     out_dir = (out_dir or scratch_dir(spark, "scores")).rstrip("/")
+    for target in ("predictions", "aucs"):
+        require_absent(f"{out_dir}/{target}")
     head = head_from_table(spark, data_dir, head_id)
     scored = _scored_test(spark, data_dir, head).cache()
     preds = scored.select("image_index", *[F.get("probs", k).alias(prob_column(f)) for k, f in enumerate(MANIFEST_FINDINGS)])
@@ -120,6 +122,8 @@ def export_results_csv(spark: SparkSession, data_dir: str, model_name: str = "sg
     if model_name not in MODEL_NAMES:
         raise ValueError(f"unknown model {model_name!r}")
     out_dir = (out_dir or scratch_dir(spark, "results")).rstrip("/")
+    for target in ("predictions", "aucs"):
+        require_absent(f"{out_dir}/{target}")
     scores = read_table(spark, data_dir, "model_scores").where(F.col("model_name") == model_name)
     preds = scores.select("image_index", *[prob_column(f) for f in MANIFEST_FINDINGS]).distinct()
     sinks.write_csv(preds, f"{out_dir}/predictions")
