@@ -33,3 +33,9 @@ def label_vector(findings: Sequence[str] = MANIFEST_FINDINGS) -> Column:
 def n_positive(labels: Column) -> Column:
     """How many entries of a label vector are above 0."""
     return F.size(F.filter(labels, lambda v: v > 0))
+
+
+def finding_number(text: Column) -> Column:
+    """The number that a finding's text stands for, outer white space ignored; null for any other text."""
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), trimmed.try_cast("double"))

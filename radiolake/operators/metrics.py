@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radiolake.findings import EXTERNAL_MODEL, MANIFEST_FINDINGS, prob_column
@@ -12,10 +12,6 @@ from radiolake.functions.labels import finding_truth
 from radiolake.functions.math import floored_log, is_missing
 from radiolake.session import cut_lineage
 
-# Score buckets per group for the exact AUC's two-level running sum.
-AUC_BUCKETS = 128
-
-
 def _wide(c: str):
     """A count as an exact 38-digit decimal, so products of counts cannot overflow."""
     return F.col(c).cast("decimal(38,0)")
@@ -51,54 +47,142 @@ def predictions_truth(
     return joined.select("model_name", "image_index", F.inline(F.array(*structs)))
 
 
-def auc_exact(pairs: DataFrame, group_cols: Sequence[str] = ("model_name", "label"), buckets: int = AUC_BUCKETS) -> DataFrame:
+def sums_before(rows: DataFrame, group_cols: Sequence[str], order_col: str, value_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``<value>_before``: the group's sum of a value over rows with a smaller ``order_col``.
+
+    ``order_col`` is unique within a group. Rows are range-partitioned on
+    group and order and materialised once, so a large group spreads over many
+    tasks; each task sums its own range and adds what earlier ranges hold.
+    """
+    g = list(group_cols)
+    order = [F.col(c) for c in (*g, order_col)]
+    ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    ranged = cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
+    totals = ranged.groupBy(*g, "_part").agg(*[F.sum(v).alias(v) for v in value_cols])
+    # At most one row per partition and one more per group: safe to broadcast.
+    ranges = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*g, "_part", *[F.coalesce(F.sum(v).over(ranges), F.lit(0)).alias("_offset_" + v) for v in value_cols])
+    within = Window.partitionBy("_part", *g).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias("_inside_" + v) for v in value_cols])
+    before = [(F.col("_offset_" + v) + F.col("_inside_" + v)).alias(v + "_before") for v in value_cols]
+    return inside.join(F.broadcast(offsets), [*g, "_part"]).select(*rows.columns, *before)
+
+
+def _class_counts() -> list[Column]:
+    """Positives ``p`` and negatives ``n`` among the grouped rows."""
+    return [F.sum("y").cast("long").alias("p"), F.sum(1 - F.col("y")).cast("long").alias("n")]
+
+
+def auc_exact(pairs: DataFrame, group_cols: Sequence[str] = ("model_name", "label"), partitions: int | None = None) -> DataFrame:
     """Exact ROC AUC per group, ties counted half; null without both classes or with a null/NaN score.
 
-    Per group and distinct score, positives ``p`` and negatives ``n`` are
-    counted (partial aggregation before the shuffle). With ``below`` the
-    negatives scoring lower, ``auc = sum(p * (2*below + n)) / (2 * P * N)``.
-    ``below`` is a running sum in two levels: distinct scores fall into
-    approximate-quantile buckets; a window partitioned by group and bucket
-    counts the negatives below inside the bucket, and the earlier buckets'
-    negatives enter through a prefix sum over the small per-bucket table.
-    No task sorts a whole group and no offset is joined back to the scores.
+    Positives ``p`` and negatives ``n`` are counted per group and distinct
+    score. With ``n_before`` the negatives scoring lower,
+    ``auc = sum(p * (2 * n_before + n)) / (2 * P * N)``.
     """
     g = list(group_cols)
-    # One pass over the pairs: counts per group and score (null and NaN kept as
-    # their own scores); group totals and the missing-score flag come from it.
-    # The counts feed three branches (totals, bucket bounds, ranks); they are
-    # materialised once so the pairs' joins are not recomputed per branch.
-    all_scores = cut_lineage(
-        pairs.groupBy(*g, "score").agg(F.sum("y").cast("long").alias("p"), F.sum(1 - F.col("y")).cast("long").alias("n"))
-    )
-    stats = all_scores.groupBy(*g).agg(
-        F.sum("p").cast("long").alias("n_pos"),
-        F.sum("n").cast("long").alias("n_neg"),
-        F.sum(F.when(is_missing(F.col("score")), F.col("p") + F.col("n")).otherwise(0)).alias("_bad"),
-    )
-    per_score = all_scores.where(~is_missing(F.col("score")))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = per_score.groupBy(*g).agg(F.percentile_approx("score", probs, 1000).alias("_bounds"))
-    bucketed = per_score.join(bounds, g).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("score")))
-    ).drop("_bounds")
-    # Within a bucket: negatives below each score, and that score's share of the numerator.
-    in_bucket = Window.partitionBy(*g, "_bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.withColumn("_below_in", F.coalesce(F.sum("n").over(in_bucket), F.lit(0)))
-    per_bucket = ranked.groupBy(*g, "_bucket").agg(
-        F.sum("p").alias("_pb"),
-        F.sum("n").alias("_nb"),
-        F.sum(_wide("p") * (2 * _wide("_below_in") + _wide("n"))).alias("_inner"),
-    )
-    # sum p (2 below + n) = sum over buckets of 2 * offset * P_bucket + inner, where
-    # offset counts the negatives of earlier buckets: a window over at most ``buckets`` rows per group.
-    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_offset", F.coalesce(F.sum("_nb").over(earlier), F.lit(0)))
-    numer = per_bucket.groupBy(*g).agg(F.sum(2 * _wide("_offset") * _wide("_pb") + F.col("_inner")).alias("_num"))
-    out = stats.join(numer, g, "left")
+    per_score = sums_before(pairs.groupBy(*g, "score").agg(*_class_counts()), g, "score", ["n"], partitions)
+    stats = per_score.groupBy(*g).agg(
+        F.sum("p").alias("n_pos"),
+        F.sum("n").alias("n_neg"),
+        F.count_if(is_missing(F.col("score"))).alias("_bad"),
+        F.sum(_wide("p") * (2 * _wide("n_before") + _wide("n"))).alias("_num"),
+    )
     defined = (F.col("n_pos") > 0) & (F.col("n_neg") > 0) & (F.col("_bad") == 0)
     auc = F.col("_num").cast("double") / (F.lit(2.0) * F.col("n_pos").cast("double") * F.col("n_neg").cast("double"))
-    return out.select(*g, F.when(defined, auc).alias("auc"), "n_pos", "n_neg")
+    return stats.select(*g, F.when(defined, auc).alias("auc"), "n_pos", "n_neg")
+
+
+def auc_vs_baseline(
+    scores: DataFrame, manifest: DataFrame, external: str = EXTERNAL_MODEL, fold: str = "test", findings: Sequence[str] = MANIFEST_FINDINGS
+) -> DataFrame:
+    """Difference in AUC of every own model and finding to the ``external`` model, with a 95% confidence interval.
+
+    Both AUCs use the rows that both models score. An example's placement is
+    the share of the other class that it is ranked rightly against, ties
+    counting half; the standard error follows from how the difference of its
+    two placements varies over the examples of each class. Equal examples are
+    counted first, and sums of placements are exact integers.
+    """
+    g = ["model_name", "label"]
+    truth = manifest.where(F.col("fold") == F.lit(fold)).distinct().select("image_index", *[finding_truth(F.col(f).cast("double")).alias("y_" + f) for f in findings])
+    wide = scores.select("model_name", "image_index", *[prob_column(f) for f in findings]).distinct()
+    own = wide.where(F.col("model_name") != external)
+    base = wide.where(F.col("model_name") == external).select("image_index", *[F.col(prob_column(f)).alias("base_" + f) for f in findings])
+    triples = [
+        F.struct(F.lit(f).alias("label"), F.col("y_" + f).alias("y"), F.col(prob_column(f)).cast("double").alias("own"), F.col("base_" + f).cast("double").alias("base"))
+        for f in findings
+    ]
+    rows = own.join(base, "image_index").join(truth, "image_index").select("model_name", F.inline(F.array(*triples)))
+    cells = cut_lineage(rows.where(~is_missing(F.col("own")) & ~is_missing(F.col("base"))).groupBy(*g, "own", "base").agg(*_class_counts()))
+
+    def ranks(side: str) -> DataFrame:
+        counts = cells.groupBy(*g, side).agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+        ranked = sums_before(counts, g, side, ["p", "n"])
+        # Twice the negatives below a score and twice the positives above it, less the class total.
+        return ranked.select(*g, side, (2 * F.col("n_before") + F.col("n")).alias("v_" + side), (-2 * F.col("p_before") - F.col("p")).alias("w_" + side))
+
+    placed = cells.join(ranks("own"), [*g, "own"]).join(ranks("base"), [*g, "base"])
+    placed = placed.withColumn("dv", F.col("v_own") - F.col("v_base")).withColumn("dw", F.col("w_own") - F.col("w_base"))
+    sums = placed.groupBy(*g).agg(
+        F.sum("p").alias("n_pos"),
+        F.sum("n").alias("n_neg"),
+        *[F.sum(_wide("p") * _wide(v)).alias("s_" + v) for v in ("v_own", "v_base", "dv")],
+        F.sum(_wide("n") * _wide("dw")).alias("s_dw"),
+        F.sum(_wide("p") * _wide("dv") * _wide("dv")).alias("q_dv"),
+        F.sum(_wide("n") * _wide("dw") * _wide("dw")).alias("q_dw"),
+    )
+    every = own.select("model_name").distinct().select("model_name", F.explode(F.array(*[F.lit(f) for f in findings])).alias("label"))
+    pos, neg = F.coalesce("n_pos", F.lit(0)).cast("long"), F.coalesce("n_neg", F.lit(0)).cast("long")
+    table = every.join(sums, g, "left").withColumn("n_pos", pos).withColumn("n_neg", neg)
+
+    def share(total: str) -> Column:
+        both = F.lit(2.0) * F.col("n_pos") * F.col("n_neg")
+        return F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col(total).cast("double") / both)
+
+    def variance_of_mean(d: str, count: str, others: str) -> Column:
+        """Sample variance of a placement difference over its count."""
+        n = F.col(count).cast("double")
+        spread = (_wide(count) * F.col("q_" + d) - F.col("s_" + d) * F.col("s_" + d)).cast("double")
+        return spread / (n * (n - 1)) / n / F.pow(2.0 * F.col(others), F.lit(2.0))
+
+    enough = (F.col("n_pos") > 1) & (F.col("n_neg") > 1)
+    error = F.when(enough, F.sqrt(variance_of_mean("dv", "n_pos", "n_neg") + variance_of_mean("dw", "n_neg", "n_pos")))
+    out = table.select(*g, "n_pos", "n_neg", share("s_v_own").alias("auc"), share("s_v_base").alias("baseline_auc"), share("s_dv").alias("diff"), error.alias("std_error"))
+    out = out.withColumn("ci_low", F.col("diff") - 1.96 * F.col("std_error")).withColumn("ci_high", F.col("diff") + 1.96 * F.col("std_error"))
+    return out.withColumn("differs", (F.col("ci_low") > 0) | (F.col("ci_high") < 0))
+
+
+def operating_points(val: DataFrame, test: DataFrame) -> DataFrame:
+    """A decision threshold for every ``label`` from ``val``, and how it does on ``test`` (both ``label``, ``y``, ``score``).
+
+    The threshold is the highest val score with the largest sensitivity plus
+    specificity, compared as integers. It calls an example positive whose
+    score reaches it. Without both classes in ``val`` all values are null, as
+    is a share of no examples.
+    """
+    ranked = sums_before(val.groupBy("label", "score").agg(*_class_counts()), ["label"], "score", ["p", "n"])
+    totals = ranked.groupBy("label").agg(F.sum("p").alias("n_pos"), F.sum("n").alias("n_neg"))
+    # Sensitivity plus specificity, times n_pos * n_neg.
+    gain = (_wide("n_pos") - _wide("p_before")) * _wide("n_neg") + _wide("n_before") * _wide("n_pos")
+    best = ranked.join(F.broadcast(totals), "label").groupBy("label", "n_pos", "n_neg").agg(F.max(F.struct(gain.alias("gain"), "score"))["score"].alias("score"))
+    chosen = best.select("label", F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("score")).alias("threshold"))
+    called = F.col("score") >= F.col("threshold")
+    tested = test.join(F.broadcast(chosen), "label").groupBy("label").agg(
+        F.count_if(called & (F.col("y") == 1)).alias("tp"),
+        F.count_if(called & (F.col("y") == 0)).alias("fp"),
+        F.count_if(~called & (F.col("y") == 1)).alias("fn"),
+        F.count_if(~called & (F.col("y") == 0)).alias("tn"),
+    )
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.when(F.col("threshold").isNotNull() & (whole > 0), part / whole)
+
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    return chosen.join(tested, "label", "left").select(
+        "label", "threshold", share(tp, tp + fn).alias("sensitivity"), share(tn, tn + fp).alias("specificity"),
+        share(tp, tp + fp).alias("precision"), share(tp + tn, tp + fp + fn + tn).alias("accuracy"),
+    )
 
 
 def auc_binned(pairs: DataFrame, group_cols: Sequence[str] = ("model_name", "label"), bins: int = 1000) -> DataFrame:

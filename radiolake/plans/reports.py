@@ -57,3 +57,8 @@ def compare_model_aucs(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top finding of each stored score row and its softmax share."""
     return metrics.top_class(read_table(spark, data_dir, "model_scores"))
+
+
+def auc_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each own model's test AUC truly differs from the external baseline's, per finding."""
+    return metrics.auc_vs_baseline(read_table(spark, data_dir, "model_scores"), read_table(spark, data_dir, "manifest"))

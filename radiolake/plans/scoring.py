@@ -12,7 +12,7 @@ from radiolake.functions.labels import label_vector
 from radiolake.operators import features as feat
 from radiolake.operators import metrics
 from radiolake.operators.indexing import assign_batches
-from radiolake.session import read_table, require_absent, scratch_dir
+from radiolake.session import cut_lineage, read_table, require_absent, scratch_dir
 from radiolake.sources import models, sinks
 
 
@@ -71,17 +71,17 @@ def batch_predict(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEA
     return keys.join(scored, "image_index").select("image_index", "position", "batch", "probs")
 
 
-def _scored_test(spark: SparkSession, data_dir: str, head: feat.Head) -> DataFrame:
-    """Distinct test-fold rows of the manifest with the head's ``probs`` and their truths as ``labels``."""
-    manifest = read_table(spark, data_dir, "manifest").where(F.col("fold") == "test").distinct()
+def scored_folds(spark: SparkSession, data_dir: str, head: feat.Head, *folds: str) -> DataFrame:
+    """Distinct manifest rows of the folds with the head's ``probs`` and their truths as ``labels``."""
+    manifest = read_table(spark, data_dir, "manifest").where(F.col("fold").isin(*folds)).distinct()
     scores = feat.head_scores(read_table(spark, data_dir, "feature_maps"), head)
-    return manifest.join(scores, "image_index").select("image_index", "probs", label_vector().alias("labels"))
+    return manifest.join(scores, "image_index").select("image_index", "fold", "probs", label_vector().alias("labels"))
 
 
 def predictions_wide(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEAD) -> DataFrame:
     """Test-fold scores and truths of a saved head, one column per finding, as exported."""
     head = head_from_table(spark, data_dir, head_id)
-    scored = _scored_test(spark, data_dir, head)
+    scored = scored_folds(spark, data_dir, head, "test")
     return scored.select(
         "image_index",
         *[F.get("probs", k).alias(prob_column(f)) for k, f in enumerate(MANIFEST_FINDINGS)],
@@ -89,12 +89,13 @@ def predictions_wide(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_
     )
 
 
-def _pairs_from_scored(scored: DataFrame) -> DataFrame:
+def scored_pairs(scored: DataFrame) -> DataFrame:
+    """One row per scored example and finding: its truth ``y`` and ``score``."""
     structs = [
         F.struct(F.lit(f).alias("label"), F.when(F.get("labels", k) > 0, 1).otherwise(0).alias("y"), F.get("probs", k).alias("score"))
         for k, f in enumerate(MANIFEST_FINDINGS)
     ]
-    return scored.select("image_index", F.inline(F.array(*structs)))
+    return scored.select("image_index", "fold", F.inline(F.array(*structs)))
 
 
 def _ordered(aucs: DataFrame) -> DataFrame:
@@ -108,15 +109,24 @@ def score_test_fold(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_H
     for target in ("predictions", "aucs"):
         require_absent(f"{out_dir}/{target}")
     head = head_from_table(spark, data_dir, head_id)
-    scored = _scored_test(spark, data_dir, head).cache()
+    scored = scored_folds(spark, data_dir, head, "test").cache()
     preds = scored.select("image_index", *[F.get("probs", k).alias(prob_column(f)) for k, f in enumerate(MANIFEST_FINDINGS)])
     sinks.write_csv(preds, f"{out_dir}/predictions")
-    aucs = _ordered(metrics.auc_exact(_pairs_from_scored(scored), ["label"]).select("label", "auc"))
+    aucs = _ordered(metrics.auc_exact(scored_pairs(scored), ["label"]).select("label", "auc"))
     sinks.write_single_csv(aucs, f"{out_dir}/aucs")
     scored.unpersist()
     return spark.read.option("header", True).schema("label string, auc double").csv(f"{out_dir}/aucs")
 
 
+def operating_points(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEAD) -> DataFrame:
+    """A decision threshold per finding, chosen on the val fold, and how a saved head does with it on the test fold."""
+    head = head_from_table(spark, data_dir, head_id)
+    pairs = cut_lineage(scored_pairs(scored_folds(spark, data_dir, head, "val", "test")))
+    points = metrics.operating_points(pairs.where("fold = 'val'"), pairs.where("fold = 'test'"))
+    every = spark.createDataFrame([(f,) for f in MANIFEST_FINDINGS], "label string")
+    return _ordered(every.join(points, "label", "left"))
+
+
 def export_results_csv(spark: SparkSession, data_dir: str, model_name: str = "sgd_noflip", out_dir: str | None = None) -> DataFrame:
     """Export one stored model's test predictions (wide) and AUC table as CSV; return the AUCs read back."""
     if model_name not in MODEL_NAMES:

@@ -40,9 +40,9 @@ def test_png_is_lossless(img):
 
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 6)), min_size=2, max_size=40), st.integers(1, 5))
-def test_auc_equals_pairwise_count(spark, rows, buckets):
+def test_auc_equals_pairwise_count(spark, rows, partitions):
     df = spark.createDataFrame([("g", y, s / 6) for y, s in rows], "label string, y int, score double")
-    got = metrics.auc_exact(df, ["label"], buckets=buckets).first().auc
+    got = metrics.auc_exact(df, ["label"], partitions=partitions).first().auc
     pos = [s for y, s in rows if y == 1]
     neg = [s for y, s in rows if y == 0]
     if not pos or not neg:

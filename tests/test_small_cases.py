@@ -38,14 +38,14 @@ def test_auc_small(spark, ys, scores, expected):
         assert row.auc == pytest.approx(expected)
 
 
-def test_auc_matches_pairwise_count_with_few_buckets(spark):
+def test_auc_matches_pairwise_count_over_several_partitions(spark):
     rng = random.Random(7)
     rows = []
     for g in range(3):
         for _ in range(300):
             rows.append((f"g{g}", rng.randint(0, 1), round(rng.random(), 2)))
     df = spark.createDataFrame(rows, "label string, y int, score double")
-    got = {r.label: r.auc for r in metrics.auc_exact(df, ["label"], buckets=4).collect()}
+    got = {r.label: r.auc for r in metrics.auc_exact(df, ["label"], partitions=4).collect()}
     for g in range(3):
         pos = [s for lab, y, s in rows if lab == f"g{g}" and y == 1]
         neg = [s for lab, y, s in rows if lab == f"g{g}" and y == 0]
