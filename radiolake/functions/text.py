@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from radiolake.findings import PATH_MARKER
 
 
-def decoded_origin(origin: Column) -> Column:
-    """Percent-decode an image origin; a literal '+' stays a plus sign."""
-    protected = F.replace(origin, F.lit("+"), F.lit("%2B"))
-    return F.try_url_decode(protected)
+def decoded_origin(origin: Column, strict: bool = False) -> Column:
+    """Percent-decode an image origin; a literal '+' stays a plus sign.
+
+    With ``strict`` a malformed escape fails the job; otherwise it gives null.
+    """
+    decoded = F.try_url_decode(F.replace(origin, F.lit("+"), F.lit("%2B")))
+    if strict:
+        return F.when(origin.isNotNull() & decoded.isNull(), F.raise_error(F.concat(F.lit("origin cannot be decoded: "), origin))).otherwise(decoded)
+    return decoded
 
 
 def path_key(path: Column, marker: str = PATH_MARKER, strict: bool = True) -> Column:
