@@ -4,11 +4,15 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 The corpus then tells which other terms disclose one of them: a term t
 discloses an identifier c when knowing t supplies most of the information that
 c itself carries, ``PMI(c; t) >= DISCLOSURE * IC(c)``. Such terms are marked
-wherever they occur.
+wherever they occur. A word found in no text but an identifier's leads straight
+to it, so it is such a term too.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +20,8 @@ from radiolake.llm.storage import small_or_shuffled, stored
 
 #: Share of an identifier's information content that a term may supply.
 DISCLOSURE = 0.9
-#: Different contexts in which a term must stand near an identifier, so that chance neighbours don't count.
-MIN_CONTEXTS = 3
-#: Code points on either side of an identifier that are its context.
-CONTEXT_CHARS = 80
+#: Highest probability that a term and an identifier share as many texts by chance.
+CHANCE = 0.01
 
 # The look-behinds keep long runs linear and change no match: a run matches from its start or not at all.
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -69,16 +71,17 @@ def count_kind(spans: Column, kind: str) -> Column:
 
 def _located(text: Column, found: Column, pattern: Column, kind: str, rank: int) -> Column:
     """Spans of all matches ``found`` of a pattern: each starts after the texts between and before them."""
-    between = F.split(text, pattern, -1)
+    before = F.transform(F.split(text, pattern, -1), F.char_length)
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("spans"))
+    pieces = F.zip_with(before, found, lambda skipped, value: F.struct(skipped.alias("skipped"), value.alias("value")))
 
-    def place(done: Column, i: Column) -> Column:
-        begin = done["at"] + F.char_length(F.get(between, i))
-        end = begin + F.char_length(F.get(found, i))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), F.get(found, i).alias("value"))
+    def place(done: Column, piece: Column) -> Column:
+        begin = done["at"] + piece["skipped"]
+        end = begin + F.char_length(piece["value"])
+        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
 
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, place)["spans"]
+    spans = F.aggregate(F.slice(pieces, 1, F.size(found)), start, place)["spans"]
     return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(_SPAN))
 
 
@@ -97,36 +100,59 @@ def with_identifiers(df: DataFrame, text: str = "text") -> DataFrame:
     return df.withColumn("base", F.array_sort(F.concat(*spans))).drop(*[f"_{kind}" for kind in PATTERNS])
 
 
+def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """``text`` with the label of each span in its place. Where spans overlap, the first one stands for all."""
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+
+    def add(done: Column, s: Column) -> Column:
+        between = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(s["start"] - done["at"], F.lit(0)).cast("int"))
+        return F.when(s["start"] < done["at"], F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text"))).otherwise(
+            F.struct(s["end"].alias("at"), F.concat(done["text"], between, label(s)).alias("text"))
+        )
+
+    return F.aggregate(spans, start, add, lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text))))
+
+
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+
+
+def _identifier_places(documents: DataFrame) -> DataFrame:
+    """``text_key``, ``identifier`` and ``n_identifier``, its number of texts, one row for each text of an identifier.
+
+    Of identifiers that stand in exactly the same texts, one is kept: the same
+    terms disclose them all. A long list of addresses thus counts as one.
+    """
+    places = stored(documents.select("text_key", F.explode("base.value").alias("identifier")).distinct(), "identifier-places")
+    texts = [F.bit_xor(F.xxhash64(F.lit(seed), "text_key")).alias(f"texts{seed}") for seed in range(2)]
+    known = places.groupBy("identifier").agg(F.count(F.lit(1)).alias("n_identifier"), *texts)
+    kept = known.groupBy("n_identifier", "texts0", "texts1").agg(F.min("identifier").alias("identifier"))
+    return places.join(kept.select("identifier", "n_identifier"), "identifier")
+
+
 def disclosing_terms(documents: DataFrame) -> DataFrame:
-    """Terms (``term``) that disclose an identifier, from contexts and document counts of the whole corpus.
+    """Terms (``term``) that disclose an identifier, from the texts of the whole corpus that hold either or both.
 
-    ``documents`` has ``doc_id``, non-null ``text`` and ``base``. Probabilities
-    are shares of documents. Repeated copies of a context count once.
+    ``documents`` has non-null ``text`` and ``base``. Probabilities are shares
+    of documents. However rare an identifier is, its terms are tested: those
+    that may share its texts by chance (``CHANCE``) don't count.
     """
-    near = documents.where(F.size("base") > 0).select("text", F.explode("base").alias("s"))
-    around = F.concat_ws(
-        " ",
-        F.substring("text", F.greatest(F.col("s.start") + 1 - CONTEXT_CHARS, F.lit(1)).cast("int"), F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)).cast("int")),
-        F.substring("text", (F.col("s.end") + 1).cast("int"), F.lit(CONTEXT_CHARS)),
-    )
-    contexts = near.select(F.col("s.value").alias("identifier"), around.alias("context")).distinct()
-    several = contexts.groupBy("identifier").agg(F.count(F.lit(1)).alias("n_identifier")).where(F.col("n_identifier") >= MIN_CONTEXTS)
-    terms = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_TERM), F.lit(0)))).alias("term")
-    pairs = stored(
-        contexts.join(several, "identifier")
-        .select("identifier", "n_identifier", terms)
-        .groupBy("identifier", "n_identifier", "term")
-        .agg(F.count(F.lit(1)).alias("n_both"))
-        .where(F.col("n_both") >= MIN_CONTEXTS),
-        "identifier-terms",
-    )
+    keyed = documents.withColumn("text_key", F.xxhash64("text"))
     total = documents.count()
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term")
-    candidates = small_or_shuffled(pairs.select("term").distinct())
-    counts = documents.select(words).join(candidates, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    outside = F.when(F.size("base") > 0, _replaced(F.col("text"), F.col("base"), lambda s: F.lit(" "))).otherwise(F.col("text"))
+    words = keyed.select("text_key", (F.size("base") > 0).alias("holds"), F.explode(_terms(outside)).alias("term"))
+    # A term that discloses anything has at least this share of its texts in common with identifiers.
+    least = float(max(total, 1)) ** (DISCLOSURE - 1)
+    counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"), F.count_if("holds").alias("n_holding"))
+    candidates = stored(counts.where(F.col("n_holding") >= least * F.col("n_term")).select("term", "n_term"), "identifier-terms")
+    near = words.where("holds").join(small_or_shuffled(candidates), "term").select("text_key", "term", "n_term").distinct()
+    pairs = near.join(_identifier_places(keyed), "text_key").groupBy("identifier", "n_identifier", "term", "n_term").agg(F.count(F.lit(1)).alias("n_both"))
     information = -F.log(F.col("n_identifier") / total)
-    shared = F.log(F.col("n_both") * F.lit(float(total)) / (F.col("n_identifier") * F.col("n_term")))
-    return pairs.join(counts, "term").where((information > 0) & (shared >= DISCLOSURE * information)).select("term").distinct()
+    expected = F.col("n_identifier") * F.col("n_term") / F.lit(float(total))
+    shared = F.log(F.col("n_both") / expected)
+    # Chernoff's bound on the probability of n_both or more common texts.
+    by_chance = F.col("n_both") * (1 - shared) - expected
+    return pairs.where((information > 0) & (shared >= DISCLOSURE * information) & (by_chance <= math.log(CHANCE))).select("term").distinct()
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -137,7 +163,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     searched for each other's terms.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = with_identifiers(rows)
+    found = stored(with_identifiers(rows), "identifiers")
     terms = stored(disclosing_terms(found), "disclosing-terms")
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term")
     if terms.isEmpty():
@@ -162,14 +188,5 @@ def sanitized(found: DataFrame) -> DataFrame:
     Takes the rows of ``find_personal_data``. Where spans overlap, the first
     one stands for all.
     """
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-
-    def add(done: Column, s: Column) -> Column:
-        between = F.substring("text", (done["at"] + 1).cast("int"), F.greatest(s["start"] - done["at"], F.lit(0)).cast("int"))
-        label = F.when(s["kind"] == "term", F.lit("")).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        return F.when(s["start"] < done["at"], F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["text"].alias("text"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(done["text"], between, label).alias("text"))
-        )
-
-    rest = lambda done: F.concat(done["text"], F.substring("text", (done["at"] + 1).cast("int"), F.char_length("text")))
-    return found.select("doc_id", F.aggregate("spans", start, add, rest).alias("text"))
+    label = lambda s: F.when(s["kind"] == "term", F.lit("")).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+    return found.select("doc_id", _replaced(F.col("text"), F.col("spans"), label).alias("text"))

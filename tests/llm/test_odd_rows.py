@@ -62,6 +62,21 @@ def test_terms_near_one_address_are_marked(spark):
     assert spans[44] == "term:0:7" and spans[10] == ""
 
 
+def marked_terms(spark, texts):
+    """Lower-cased terms marked in each text."""
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    spans = F.filter("spans", lambda s: s["kind"] == "term")
+    found = privacy.find_personal_data(documents).select("doc_id", F.transform(spans, lambda s: F.lower(s["value"])).alias("terms"))
+    return {r.doc_id: set(r.terms) for r in found.collect()}
+
+
+def test_name_far_from_an_address_that_occurs_once_is_marked(spark):
+    """The name and the address are made up for the test."""
+    plain = [f"plain text {k % 7}" for k in range(400)]
+    found = marked_terms(spark, ["Zorblax " + "plain text " * 20 + "a.b@c.example", *plain])
+    assert found[0] == {"zorblax"} and not any(found[k] for k in range(1, 401))
+
+
 def test_chat_with_odd_turns(spark):
     turns = spark.createDataFrame([(1, None, None, None), (1, 1, "ann", "hi"), (None, 0, "bob", "x"), (2, 0, "system", "s")], "conv_id long, turn long, role string, text string")
     assert chat.rotate_perspectives(turns).count() == 3
