@@ -134,16 +134,20 @@ def disclosing_terms(documents: DataFrame) -> DataFrame:
     """Terms (``term``) that disclose an identifier, from the texts of the whole corpus that hold either or both.
 
     ``documents`` has non-null ``text`` and ``base``. Probabilities are shares
-    of documents. However rare an identifier is, its terms are tested: those
+    of different texts: copies count once. However rare an identifier is, its terms are tested: those
     that may share its texts by chance (``CHANCE``) don't count.
     """
     keyed = documents.withColumn("text_key", F.xxhash64("text"))
-    total = documents.count()
+    texts = stored(keyed.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
+    total = texts.count()
+    copied = small_or_shuffled(texts.where("copies > 1"))
+    # Each copy is its share of one text, so that texts need not be gathered to count them once.
+    part = 1 / F.coalesce("copies", F.lit(1))
     outside = F.when(F.size("base") > 0, _replaced(F.col("text"), F.col("base"), lambda s: F.lit(" "))).otherwise(F.col("text"))
-    words = keyed.select("text_key", (F.size("base") > 0).alias("holds"), F.explode(_terms(outside)).alias("term"))
+    words = keyed.join(copied, "text_key", "left").select("text_key", part.alias("part"), (F.size("base") > 0).alias("holds"), F.explode(_terms(outside)).alias("term"))
     # A term that discloses anything has at least this share of its texts in common with identifiers.
     least = float(max(total, 1)) ** (DISCLOSURE - 1)
-    counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"), F.count_if("holds").alias("n_holding"))
+    counts = words.groupBy("term").agg(F.round(F.sum("part")).alias("n_term"), F.round(F.sum(F.when(F.col("holds"), F.col("part")))).alias("n_holding"))
     candidates = stored(counts.where(F.col("n_holding") >= least * F.col("n_term")).select("term", "n_term"), "identifier-terms")
     near = words.where("holds").join(small_or_shuffled(candidates), "term").select("text_key", "term", "n_term").distinct()
     pairs = near.join(_identifier_places(keyed), "text_key").groupBy("identifier", "n_identifier", "term", "n_term").agg(F.count(F.lit(1)).alias("n_both"))

@@ -77,6 +77,13 @@ def test_name_far_from_an_address_that_occurs_once_is_marked(spark):
     assert found[0] == {"zorblax"} and not any(found[k] for k in range(1, 401))
 
 
+def test_copies_of_a_text_do_not_hide_its_terms(spark):
+    """The name and the address are made up for the test."""
+    plain = [f"plain text {k}" for k in range(400)]
+    found = marked_terms(spark, ["zorblax a.b@c.example", "zorblax text a.b@c.example", "zorblax plain", *["zorblax text plain a.b@c.example"] * 50, *plain])
+    assert found[0] == found[2] == {"zorblax"}
+
+
 def test_chat_with_odd_turns(spark):
     turns = spark.createDataFrame([(1, None, None, None), (1, 1, "ann", "hi"), (None, 0, "bob", "x"), (2, 0, "system", "s")], "conv_id long, turn long, role string, text string")
     assert chat.rotate_perspectives(turns).count() == 3
