@@ -32,6 +32,16 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_query(url: Column) -> Column:
+    """The query with its ``?``, up to ``#`` or the end; empty without one."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*([^#]*)", 1), F.lit(""))
+
+
+def url_address(url: Column) -> Column:
+    """What tells pages apart: host, path and query."""
+    return F.concat(url_host(url), url_path(url), url_query(url))
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]] = RULES) -> Column:
     """The longest rule that fits, as a struct of ``rule`` (host and path prefix) and ``verdict``; null without one."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -44,16 +54,16 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 def alias_links(pages: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` from each page's address to the one its canonical link or its refresh redirect names.
 
-    Addresses are host and path: scheme, query and fragment don't tell pages apart here.
+    Addresses are host, path and query: scheme and fragment don't tell pages apart.
     """
     canonical = F.regexp_extract(F.regexp_extract("html", r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0), rf"(?i)\bhref{_QUOTED}", 1)
     refresh = F.regexp_extract(
         F.regexp_extract("html", r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1
     )
-    target = F.explode(F.array(canonical, refresh))
-    links = pages.where("url is not null and html is not null").select(F.concat("host", "path").alias("a"), "host", target.alias("target")).where("target <> ''")
-    named = F.when(F.col("target").contains("://"), F.concat(url_host(F.col("target")), url_path(F.col("target"))))
-    local = F.when(F.col("target").startswith("/"), F.concat("host", F.regexp_extract("target", "^[^?#]*", 0)))
+    target = F.explode(F.transform(F.array(canonical, refresh), lambda link: F.replace(link, F.lit("&amp;"), F.lit("&"))))
+    links = pages.where("url is not null and html is not null").select(url_address(F.col("url")).alias("a"), "host", target.alias("target")).where("target <> ''")
+    named = F.when(F.col("target").contains("://"), url_address(F.col("target")))
+    local = F.when(F.col("target").startswith("/"), F.concat("host", F.regexp_extract("target", "^[^#]*", 0)))
     return links.select("a", F.coalesce(named, local).alias("b")).where("b is not null and a <> b")
 
 
@@ -66,11 +76,10 @@ def judge_pages(pages: DataFrame, links: DataFrame | None = None, rules: Sequenc
     blocked one blocks it, else it passes. Null addresses have no aliases.
     """
     parts = pages.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
-    judged = parts.select("page_id", "host", "path", F.concat("host", "path").alias("_address"), matching_rule(F.col("host"), F.col("path"), rules).alias("_own"))
+    judged = parts.select("page_id", "host", "path", url_address(F.col("url")).alias("_address"), matching_rule(F.col("host"), F.col("path"), rules).alias("_own"))
     aliases = connected_components(alias_links(parts) if links is None else links)
     # Targets that are no pages are judged too: a redirect to a blocked address is a redirect to a blocked page.
-    host = F.regexp_extract("node", "^[^/]*", 0)
-    own = matching_rule(host, F.substring("node", F.length(host) + 1, F.length("node")), rules)["verdict"]
+    own = matching_rule(F.regexp_extract("node", "^[^/?]*", 0), F.regexp_extract("node", r"(?s)^[^/?]*([^?]*)", 1), rules)["verdict"]
     verdicts = stored(
         aliases.withColumn("own", own).groupBy("component").agg(F.max(F.col("own") == "allow").alias("allowed"), F.max(F.col("own") == "block").alias("blocked")), "alias-verdicts"
     )

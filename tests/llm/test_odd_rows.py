@@ -55,6 +55,14 @@ def test_blocks_follow_aliases_and_allow_wins(spark):
     assert found == {1: "block", 2: "allow", 3: "allow", 4: "allow"}
 
 
+def test_pages_that_differ_in_their_query_have_their_own_aliases(spark):
+    link = '<html><head><link rel="canonical" href="http://b.net/es/1"></head></html>'
+    own = '<html><head><link rel="canonical" href="/view?id=7&amp;p=1"></head></html>'
+    pages = [(1, "http://site.org/view?id=7&p=1#top", link), (2, "http://site.org/view?id=8", ""), (3, "http://site.org/seven", own)]
+    found = {r.page_id: r.verdict for r in urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_terms_near_one_address_are_marked(spark):
     texts = [f"filler{k} text zorblax a.b@c.example more{k} filler" for k in range(4)] + [f"plain text {k} filler more" for k in range(40)] + ["zorblax alone"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
