@@ -272,11 +272,19 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, with all its columns.
+    """One row of each near-duplicate group, of the document with the smallest id, with all its columns.
 
-    Documents without words or without an id all stay; repeated rows of a kept
-    id stay once.
+    Repeated rows of an id stay once. Rows without an id are grouped by their
+    texts; those that have no words either all stay.
     """
-    groups = near_duplicate_groups(documents)
-    extra = stored(groups.where("component_id != doc_id").select("doc_id").distinct(), "near-duplicates")
-    return documents.join(small_or_shuffled(extra), "doc_id", "left_anti")
+    stand_in = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
+    keyed = documents.withColumn("_key", F.coalesce("doc_id", stand_in)).withColumn("_named", F.col("doc_id").isNotNull())
+    groups = stored(near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text")), "groups")
+    extra = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_key")).distinct()
+    kept = keyed.join(small_or_shuffled(stored(extra, "near-duplicates")), "_key", "left_anti")
+    several = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("words")).where("n > 1")
+    repeated = small_or_shuffled(stored(several.select(F.col("doc_id").alias("_key"), (F.col("words") > 0).alias("_words")), "repeated-rows"))
+    marked = kept.join(repeated, "_key", "left").withColumn("_once", F.coalesce(F.col("_words") | (F.col("_words").isNotNull() & F.col("_named")), F.lit(False)))
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    one = marked.where("_once").groupBy("_key").agg(F.min_by(row, F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
+    return marked.where("not _once").select(*[F.col(f"`{c}`") for c in documents.columns]).union(one)

@@ -34,6 +34,14 @@ def test_odd_documents(spark, name):
     assert JOBS[name](documents.limit(0), benchmark.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    other = " ".join(f"other{k}" for k in range(30))
+    third = " ".join(f"third{k}" for k in range(30))
+    rows = [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE + " x"), (None, PASSAGE), (5, other), (5, other), (None, third), (None, third), (None, ""), (None, "")]
+    kept = similarity.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0, r.text) for r in kept)) == sorted([(1, PASSAGE), (5, other), (0, third), (0, ""), (0, "")])
+
+
 def test_benchmark_in_blocks_equals_one_block(spark):
     documents = spark.createDataFrame([(k, f"start{k} {PASSAGE} other passage here {k}") for k in range(6)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, PASSAGE), (2, "other passage here"), (3, "word3 word4")], "item_id long, text string")
