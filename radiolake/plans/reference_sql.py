@@ -433,16 +433,17 @@ FROM t JOIN s ON t.image_index = s.image_index
 """
 
 _SCORE_PAIRS = ", ".join(
-    f"('{f}', CASE WHEN {f} > 0 THEN 1 ELSE 0 END, prob_{f})" for f in MANIFEST_FINDINGS
+    f"('{f}', CASE WHEN {_pos('t.' + f)} THEN 1 ELSE 0 END, s.probs[{k + 1}])" for k, f in enumerate(MANIFEST_FINDINGS)
 )
 
 SCORE_TEST_FOLD_SQL = f"""
-WITH w AS ({PREDICTIONS_WIDE_SQL}),
-p AS (SELECT u.label, u.y, u.score FROM w, LATERAL (VALUES {_SCORE_PAIRS}) AS u(label, y, score)),
+WITH s AS ({SIGMOID_HEAD_SQL}),
+t AS (SELECT DISTINCT * FROM manifest WHERE fold = 'test'),
+p AS (SELECT u.label, u.y, u.score FROM t JOIN s ON t.image_index = s.image_index, LATERAL (VALUES {_SCORE_PAIRS}) AS u(label, y, score)),
 g AS (SELECT label, sum(y) AS n_pos, count(*) - sum(y) AS n_neg FROM p GROUP BY label),
-s AS (SELECT label, score, sum(y) AS pp, count(*) - sum(y) AS nn FROM p GROUP BY label, score),
+c AS (SELECT label, score, sum(y) AS pp, count(*) - sum(y) AS nn FROM p GROUP BY label, score),
 r AS (SELECT *, coalesce(sum(nn) OVER (PARTITION BY label ORDER BY score
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM s),
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM c),
 a AS (SELECT label, sum(pp * (2 * below + nn)) AS num FROM r GROUP BY label)
 SELECT g.label, CASE WHEN n_pos > 0 AND n_neg > 0 THEN num / (2.0 * n_pos * n_neg) END AS auc
 FROM g LEFT JOIN a ON g.label = a.label

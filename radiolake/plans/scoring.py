@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from radiolake.findings import DEFAULT_BATCH_SIZE, DEFAULT_HEAD, MANIFEST_FINDINGS, MODEL_NAMES, prob_column
-from radiolake.functions.labels import label_vector
+from radiolake.functions.labels import finding_truth, label_vector
 from radiolake.operators import features as feat
 from radiolake.operators import metrics
 from radiolake.operators.indexing import assign_batches
@@ -72,10 +72,11 @@ def batch_predict(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEA
 
 
 def scored_folds(spark: SparkSession, data_dir: str, head: feat.Head, *folds: str) -> DataFrame:
-    """Distinct manifest rows of the folds with the head's ``probs`` and their truths as ``labels``."""
+    """Distinct manifest rows of the folds with the head's ``probs``, integer ``labels`` and 0/1 ``truths``."""
     manifest = read_table(spark, data_dir, "manifest").where(F.col("fold").isin(*folds)).distinct()
     scores = feat.head_scores(read_table(spark, data_dir, "feature_maps"), head)
-    return manifest.join(scores, "image_index").select("image_index", "fold", "probs", label_vector().alias("labels"))
+    truths = F.array(*[finding_truth(F.col(f).cast("double")) for f in MANIFEST_FINDINGS])
+    return manifest.join(scores, "image_index").select("image_index", "fold", "probs", label_vector().alias("labels"), truths.alias("truths"))
 
 
 def predictions_wide(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEAD) -> DataFrame:
@@ -92,7 +93,7 @@ def predictions_wide(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_
 def scored_pairs(scored: DataFrame) -> DataFrame:
     """One row per scored example and finding: its truth ``y`` and ``score``."""
     structs = [
-        F.struct(F.lit(f).alias("label"), F.when(F.get("labels", k) > 0, 1).otherwise(0).alias("y"), F.get("probs", k).alias("score"))
+        F.struct(F.lit(f).alias("label"), F.get("truths", k).alias("y"), F.get("probs", k).alias("score"))
         for k, f in enumerate(MANIFEST_FINDINGS)
     ]
     return scored.select("image_index", "fold", F.inline(F.array(*structs)))

@@ -7,7 +7,7 @@ from statistics import variance
 
 import pytest
 
-from radiolake.findings import DEFAULT_HEAD, MANIFEST_FINDINGS, MODEL_NAMES, STUDY_FINDINGS
+from radiolake.findings import MANIFEST_FINDINGS, MODEL_NAMES, STUDY_FINDINGS
 from radiolake.plans import explain, prepare, reports, scoring
 
 
@@ -47,13 +47,23 @@ def test_baseline_comparison(spark, sf0001):
 
 
 def _examples(spark, data_dir, fold):
-    head = scoring.head_from_table(spark, data_dir, DEFAULT_HEAD)
+    """Score, truth and image of each finding; truths come straight from the manifest."""
+    scores = {r.image_index: r.probs for r in scoring.sigmoid_head(spark, data_dir).collect()}
     found = defaultdict(list)
-    for r in scoring.scored_pairs(scoring.scored_folds(spark, data_dir, head, fold)).collect():
-        found[r.label].append((r.score, r.y, r.image_index))
+    for r in spark.read.parquet(f"{data_dir}/manifest.parquet").where(f"fold = '{fold}'").distinct().collect():
+        for k, f in enumerate(MANIFEST_FINDINGS):
+            if r.image_index in scores:
+                found[f].append((scores[r.image_index][k], int(r[f] is not None and r[f] > 0), r.image_index))
     return found
 
 
+def test_auc_of_a_head_counts_every_value_above_zero_as_positive(spark, sf001):
+    examples = _examples(spark, sf001, "test")
+    for r in scoring.score_test_fold(spark, sf001).collect():
+        v, _ = _placements([s for s, _, _ in examples[r.label]], [y for _, y, _ in examples[r.label]])
+        assert r.auc == (pytest.approx(sum(v) / len(v)) if v else None)
+
+
 def test_operating_points(spark, sf0001):
     val, test = _examples(spark, sf0001, "val"), _examples(spark, sf0001, "test")
     rows = scoring.operating_points(spark, sf0001).collect()
