@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiolake.llm import chat, decontamination, fingerprints, lines, mixing, privacy, quality, similarity, tokens, urls
+from radiolake.llm import chat, decontamination, fingerprints, lines, mixing, privacy, quality, rules, similarity, tokens, urls
 from radiolake.llm.storage import stored
 from radiolake.session import read_table
 
@@ -82,3 +82,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, by the rules for its address and those of its aliases."""
     return urls.judge_pages(read_table(spark, data_dir, "pages"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules count in each document, and whether it is kept."""
+    judged = rules.judge_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
