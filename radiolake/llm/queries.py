@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiolake.llm import chat, decontamination, fingerprints, lines, mixing, privacy, quality, rules, similarity, tokens, urls
+from radiolake.llm import chat, decontamination, fingerprints, lines, mixing, privacy, quality, rules, search, similarity, tokens, urls
 from radiolake.llm.storage import stored
 from radiolake.session import read_table
 
@@ -88,3 +88,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the quality rules count in each document, and whether it is kept."""
     judged = rules.judge_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def item_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
