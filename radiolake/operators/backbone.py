@@ -9,7 +9,7 @@ the maps are clipped at zero, as the two activation-map variants need.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -95,12 +95,14 @@ def images_to_feature_maps(
     backbone: BackboneFactory,
     out_shape: tuple[int, int, int],
     relu: bool = False,
+    extra_inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Transform chain, tensor, normalisation and backbone fused in one Python stage.
 
     Tensors never leave the worker: each chunk of images becomes one
     backbone batch and only the flat maps are returned. Pixel columns are
-    replaced by ``channels``, ``height``, ``width`` and ``fmap``.
+    replaced by ``channels``, ``height``, ``width`` and ``fmap``. The steps see
+    the columns ``extra_inputs`` of each row.
     """
     import pyarrow as pa
 
@@ -124,12 +126,13 @@ def images_to_feature_maps(
         for batch in batches:
             for start in range(0, batch.num_rows, ops.CHUNK_ROWS):
                 chunk = batch.slice(start, ops.CHUNK_ROWS)
-                cols = {c: chunk.column(c).to_pylist() for c in ("height", "width", "n_channels", "data")}
+                cols = {c: chunk.column(c).to_pylist() for c in ("height", "width", "n_channels", "data", *extra_inputs)}
                 take, tensors = [], []
                 for i in range(chunk.num_rows):
                     img = pixels.as_raster(cols["data"][i], cols["height"][i], cols["width"][i], cols["n_channels"][i])
+                    row = {c: cols[c][i] for c in extra_inputs}
                     for step in steps:
-                        img = step(img, {})
+                        img = step(img, row)
                         if img is None:
                             break
                     if img is None:
