@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from radiolake.findings import MANIFEST_FINDINGS
 from radiolake.functions.labels import label_vector
 from radiolake.functions.text import last_segment
-from radiolake.operators.indexing import dense_index, numbered_copies
+from radiolake.operators.indexing import numbered_copies
 
 
 def filter_fold(manifest: DataFrame, fold: str) -> DataFrame:
@@ -42,20 +42,31 @@ def semi_join_available(manifest: DataFrame, files: DataFrame) -> DataFrame:
     return manifest.join(names, "image_index", "left_semi")
 
 
+#: Ranges of the hash that are counted to find where a sample ends: 12 bits.
+_RANGE_BITS = 12
+
+
 def sample_exact_n(rows: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows drawn without replacement when 0 < n < count, else every row.
 
     Each row gets a seeded hash of its contents and of its number among equal
     rows, so copies are drawn independently; the ``n`` smallest win. Rows are
-    numbered densely by hash, without a single-task sort, at every size. The
-    same seed gives the same rows.
+    counted by ranges of the hash. Only the range that holds the n-th row is
+    sorted; all rows before it are in the sample. The same seed gives the same
+    rows.
     """
     if n <= 0:
         return rows
     cols = rows.columns
     draw = F.xxhash64(F.lit(seed), F.lit("sample"), "_copy", *[F.col(c) for c in cols])
-    numbered = dense_index(numbered_copies(rows, "_copy").withColumn("_draw", draw), ["_draw", *cols, "_copy"], "_pos")
-    return numbered.where(F.col("_pos") < n).select(*cols)
+    drawn = numbered_copies(rows, "_copy").withColumn("_draw", draw).withColumn("_range", F.shiftright("_draw", 64 - _RANGE_BITS))
+    before = 0
+    for r in sorted(drawn.groupBy("_range").count().collect()):
+        if before + r["count"] >= n:
+            last = drawn.where(F.col("_range") == r["_range"]).orderBy("_draw", *cols, "_copy").limit(n - before)
+            return drawn.where(F.col("_range") < r["_range"]).union(last).select(*cols)
+        before += r["count"]
+    return rows
 
 
 def with_label_vector(rows: DataFrame, findings: Sequence[str] = MANIFEST_FINDINGS) -> DataFrame:

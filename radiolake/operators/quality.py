@@ -14,7 +14,8 @@ def duplicate_images(images: DataFrame) -> DataFrame:
     Images are grouped by a SHA-256 of size, channels and pixel bytes; only
     the hash, not the pixels, is shuffled. The group summary (map-side
     combined, so a very large group costs one row per task) is joined back,
-    so no pairs are formed however large a group is.
+    so no pairs are formed however large a group is. It is stored before the
+    join, which lets Spark split the rows of a very large group.
     """
     # Checkpointed, so that pixels are read and hashed once for both uses.
     hashed = images.select(
@@ -22,7 +23,7 @@ def duplicate_images(images: DataFrame) -> DataFrame:
         F.sha2(F.concat(F.concat_ws("x", "width", "height", "n_channels").cast("binary"), F.lit(":").cast("binary"), F.col("data")), 256).alias("pixel_hash"),
     )
     keyed = cut_lineage(hashed)
-    groups = keyed.groupBy("pixel_hash").agg(F.count(F.lit(1)).alias("group_size"), F.min("origin").alias("first_origin"))
+    groups = cut_lineage(keyed.groupBy("pixel_hash").agg(F.count(F.lit(1)).alias("group_size"), F.min("origin").alias("first_origin")))
     return keyed.join(groups, "pixel_hash").select("origin", "pixel_hash", "group_size", "first_origin")
 
 

@@ -130,53 +130,37 @@ def schedule(epochs: DataFrame, lr0: float = DEFAULT_LR, patience: int = DEFAULT
     )
 
 
-def _stops(s: DataFrame) -> DataFrame:
-    """Per run: the first epoch flagged to stop, else the last epoch, and the epoch count."""
-    per_run = s.groupBy("run_id").agg(
-        F.min(F.when(F.col("stop_here"), F.col("epoch"))).alias("_first_stop"),
-        F.max("epoch").alias("_last"),
-        F.count(F.lit(1)).alias("_epochs"),
-    )
-    return per_run.select(
-        "run_id",
-        F.coalesce(F.col("_first_stop"), F.col("_last")).cast("int").alias("stop_epoch"),
-        F.col("_first_stop").isNotNull().alias("_stopped"),
-        F.col("_epochs").cast("int").alias("_epochs"),
-    )
-
-
 def _at_stop(s: DataFrame) -> DataFrame:
-    """The schedule row of each run's stop epoch."""
-    stops = _stops(s)
-    return s.join(stops, "run_id").where(F.col("epoch") == F.col("stop_epoch"))
+    """The schedule row of each run's stop epoch: the first one flagged to stop, else the last.
+
+    Adds ``stop_epoch``, ``stopped``, ``epochs`` and ``epochs_after_stop``. All
+    windows share the run's partition, so the log is read and shuffled once.
+    """
+    run = Window.partitionBy("run_id")
+    first = F.min(F.when(F.col("stop_here"), F.col("epoch"))).over(run)
+    staged = s.withColumn("_first", first).withColumn("stop_epoch", F.coalesce("_first", F.max("epoch").over(run)).cast("int"))
+    counted = staged.withColumn("epochs", F.count(F.lit(1)).over(run).cast("int")).withColumn(
+        "epochs_after_stop", F.count_if(F.col("epoch") > F.col("stop_epoch")).over(run).cast("int")
+    )
+    return counted.where(F.col("epoch") == F.col("stop_epoch")).withColumn("stopped", F.col("_first").isNotNull())
 
 
 def early_stop(epochs: DataFrame, patience: int = DEFAULT_PATIENCE) -> DataFrame:
     """Per run: the first epoch at least ``patience`` past the best so far, else the last epoch."""
-    s = schedule(epochs, patience=patience)
-    after = s.join(_stops(s).select("run_id", "stop_epoch"), "run_id").groupBy("run_id").agg(
-        F.count_if(F.col("epoch") > F.col("stop_epoch")).cast("int").alias("epochs_after_stop")
-    )
-    return _at_stop(s).join(after, "run_id").select(
-        "run_id",
-        "stop_epoch",
-        F.col("_stopped").alias("stopped"),
-        F.col("best_epoch").cast("int").alias("best_epoch"),
-        "epochs_after_stop",
-    )
+    best = F.col("best_epoch").cast("int").alias("best_epoch")
+    return _at_stop(schedule(epochs, patience=patience)).select("run_id", "stop_epoch", "stopped", best, "epochs_after_stop")
 
 
 def run_summary(epochs: DataFrame, lr0: float = DEFAULT_LR, patience: int = DEFAULT_PATIENCE) -> DataFrame:
     """Per run: epochs logged, best epoch and loss, decays and final rate up to the stop, stop epoch."""
-    s = schedule(epochs, lr0=lr0, patience=patience)
     best = F.col("best_epoch").cast("int")
-    return _at_stop(s).select(
+    return _at_stop(schedule(epochs, lr0=lr0, patience=patience)).select(
         "run_id",
-        F.col("_epochs").alias("epochs"),
+        "epochs",
         best.alias("best_epoch"),
         F.when(best >= 0, F.col("best_loss")).alias("best_val_loss"),
         F.col("n_decays").cast("int").alias("n_decays"),
         (F.lit(lr0) / F.pow(F.lit(10.0), F.col("n_decays"))).alias("final_lr"),
         "stop_epoch",
-        F.col("_stopped").alias("stopped_early"),
+        F.col("stopped").alias("stopped_early"),
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from radiolake.session import as_uri, require_absent
+from radiolake.sources.file_folder import FileFolder
 
 
 # Spark's CSV writer trims outer spaces unless told otherwise.
@@ -40,39 +40,13 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.write.mode("errorifexists").text(folder)
 
 
-def _file_writer(folder: str, name_col: str, data_col: str):
-    def run(batches):
-        import pyarrow as pa
-        from pyarrow import fs
-
-        filesystem, base = fs.FileSystem.from_uri(folder)
-        names_out, sizes_out = [], []
-        for batch in batches:
-            names = batch.column(name_col).to_pylist()
-            blobs = batch.column(data_col).to_pylist()
-            for name, blob in zip(names, blobs):
-                # A retried task rewrites the same bytes, so the write is idempotent.
-                with filesystem.open_output_stream(f"{base}/{name}") as out:
-                    out.write(blob)
-                names_out.append(name)
-                sizes_out.append(len(blob))
-        yield pa.RecordBatch.from_arrays([pa.array(names_out, pa.string()), pa.array(sizes_out, pa.int64())], names=["file_name", "n_bytes"])
-
-    return run
-
-
-def write_files(df: DataFrame, folder: str, name_col: str, data_col: str) -> int:
-    """Write each row's bytes to ``<folder>/<name>`` from the executors; returns the file count.
+def write_files(df: DataFrame, folder: str, name_col: str, data_col: str) -> None:
+    """Write each row's bytes to ``<folder>/<name>`` from the executors, all files or none.
 
     ``folder`` must be on a file system every executor reaches (a URI such as
-    ``hdfs://`` or ``s3://``, or a shared mount). It must not exist yet.
+    ``hdfs://`` or ``s3://``, or a shared mount). It must not exist yet, and
+    appears once every file is written.
     """
-    from pyarrow import fs
-
     require_absent(folder)
-    folder = as_uri(folder)
-    filesystem, base = fs.FileSystem.from_uri(folder)
-    filesystem.create_dir(base, recursive=True)
-    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("n_bytes", T.LongType())])
-    written = df.select(name_col, data_col).mapInArrow(_file_writer(folder, name_col, data_col), schema)
-    return int(written.agg(F.count(F.lit(1)).alias("n")).first()["n"])
+    df.sparkSession.dataSource.register(FileFolder)
+    df.select(F.col(name_col).alias("name"), F.col(data_col).alias("data")).write.format(FileFolder.name()).mode("append").save(as_uri(folder))

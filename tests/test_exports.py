@@ -12,6 +12,7 @@ from radiolake.operators.features import Head
 from radiolake.plans import explain, prepare, runs, scoring
 from radiolake.sources.images import read_image_folder, valid_images
 from radiolake.sources.models import EpochLogFile, load_saved_head, save_head
+from radiolake.sources.sinks import write_files
 
 
 def _fresh():
@@ -114,3 +115,15 @@ def test_fused_chain_equals_steps(spark, sf0001):
     assert fused.keys() == split.keys()
     for k in fused:
         assert np.allclose(fused[k], split[k], atol=1e-6)
+
+
+def test_failed_job_leaves_no_files(spark, tmp_path):
+    rows = spark.range(8).select(F.concat(F.col("id").cast("string"), F.lit(".bin")).alias("name"), F.col("id").cast("string").cast("binary").alias("data"))
+    bad = rows.where(F.when(F.col("name") == "5.bin", F.raise_error(F.lit("no such image")).cast("boolean")).otherwise(True))
+    with pytest.raises(Exception, match="no such image"):
+        write_files(bad, str(tmp_path / "out"), "name", "data")
+    assert not (tmp_path / "out").exists()
+    write_files(rows, str(tmp_path / "out"), "name", "data")
+    assert {p.name: p.read_bytes() for p in (tmp_path / "out").glob("*.bin")} == {f"{k}.bin": str(k).encode() for k in range(8)}
+    write_files(rows.where("false"), str(tmp_path / "none"), "name", "data")
+    assert (tmp_path / "none").is_dir()

@@ -6,9 +6,11 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
-from radiolake.operators.codecs import encode_png
+from radiolake.functions.text import decoded_origin
+from radiolake.operators.codecs import encode_jpeg_gray, encode_png
 from radiolake.plans.prepare import join_images_labels
 from radiolake.sources.files import list_image_files, read_file_listing
+from radiolake.sources.image_headers import read_image_headers
 from radiolake.sources.images import image_fields, read_image_folder, valid_images
 from radiolake.sources.labels import read_manifest_csv, read_study_labels_csv, scan_manifest
 
@@ -64,7 +66,7 @@ def test_manifest_csv(spark):
 
 
 def test_prepare_from_files(spark):
-    from radiolake.plans.prepare import prepare_from_files
+    from radiolake.plans.prepare import prepare_from_files, rekey_from_files
 
     root = _tree()
     header = "Path,Sex,Age,Frontal/Lateral,AP/PA," + ",".join(["x"] * 14)
@@ -75,9 +77,27 @@ def test_prepare_from_files(spark):
                                "Consolidation,Pneumonia,Atelectasis,Pneumothorax,Pleural Effusion,Pleural Other,Fracture,Support Devices") + "\n")
         f.write("y/input/train/p 1/s1/a.png,Male,60,Frontal,PA" + ",1.0" * 14 + "\n")
         f.write("y/input/train/p+2/s1/b.png,Female,50,Frontal,AP" + ",0.0" * 14 + "\n")
+    rekeyed = rekey_from_files(spark, f"{root}/data/input/train/*/*/*.png", f"{root}/labels/train.csv").collect()
+    assert sorted((r.image_id, r.path, r.sex) for r in rekeyed) == [(0, "0", "Male"), (1, "1", "Female"), (2, "2", "Male"), (3, "3", "Female")]
     out = tempfile.mkdtemp(prefix="run-") + "/prep"
     rows = prepare_from_files(spark, f"{root}/data/input/train/*/*/*.png", f"{root}/labels/train.csv", out, 8, 8).collect()
     assert sorted((r.image_id, r.variant, r.key) for r in rows) == [(0, 0, "p 1/s1/a.png"), (1, 0, "p+2/s1/b.png"), (2, 1, "p 1/s1/a.png"), (3, 1, "p+2/s1/b.png")]
     decoded = valid_images(read_image_folder(spark, f"{out}/images/*.jpg")).collect()
     assert sorted(os.path.basename(r.origin) for r in decoded) == ["0.jpg", "1.jpg", "2.jpg", "3.jpg"]
     assert all((r.width, r.height) == (8, 8) for r in decoded)
+
+
+def test_headers_tell_what_decoding_tells(spark):
+    root = _tree()
+    folder = f"{root}/data/input/train/p 1/s1"
+    with open(f"{folder}/gray.jpg", "wb") as f:
+        f.write(encode_jpeg_gray(np.zeros((9, 17, 1), np.uint8), 90))
+    with open(f"{folder}/colour.png", "wb") as f:
+        f.write(encode_png(np.zeros((4, 6, 3), np.uint8)))
+    for name, data in (("empty.png", b""), ("short.png", b"\x89PNG\r\n\x1a\n"), ("cut.jpg", b"\xff\xd8\xff\xe0\x00\x10"), ("text.png", b"no image" * 9)):
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(data)
+    found = sorted(tuple(r) for r in read_image_headers(spark, f"{root}/data/input/train/*/*/*").select(decoded_origin(F.col("origin")), "height", "width", "n_channels").collect())
+    decoded = valid_images(read_image_folder(spark, f"{root}/data/input/train/*/*/*.*"))
+    want = sorted(tuple(r) for r in decoded.select(decoded_origin(F.col("origin")), "height", "width", "n_channels").collect())
+    assert [(p.split("input/")[1], *size) for p, *size in found] == [(p.split("input/")[1], *size) for p, *size in want] and len(found) == 4
