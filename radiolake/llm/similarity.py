@@ -122,8 +122,12 @@ def _tokens(sets: DataFrame) -> DataFrame:
 
 
 def _repeated(tokens: DataFrame) -> DataFrame:
-    """Rows whose token occurs in several documents, with that number as ``df``."""
-    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > 1)
+    """Rows whose token occurs in several documents, with that number as ``df``.
+
+    Here and below, what is known of a token is stored before it is joined to
+    the token's rows: only then can Spark split those of a very common one.
+    """
+    counts = stored(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > 1), "token-counts")
     return tokens.join(counts, "token")
 
 
@@ -135,7 +139,7 @@ def _with_groups(tokens: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows with their document's group so far (``grp``), where a shingle occurs in several groups."""
     own = tokens.join(groups, tokens["doc_id"] == groups["node"], "left").select("token", "doc_id", "n", "m", F.coalesce("component", "doc_id").alias("grp"))
     mixed = own.groupBy("token").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where(F.col("lo") < F.col("hi"))
-    return own.join(mixed.select("token"), "token")
+    return own.join(stored(mixed.select("token"), "mixed-tokens"), "token")
 
 
 def _nearest_leaders(own: DataFrame, seed: int) -> DataFrame:
@@ -146,7 +150,7 @@ def _nearest_leaders(own: DataFrame, seed: int) -> DataFrame:
     without pairing their members.
     """
     drawn = [F.min(F.struct(F.xxhash64(F.lit(seed), F.lit(k), "doc_id").alias("draw"), "doc_id", "n", "m", "grp")) for k in range(LEADERS)]
-    leaders = own.groupBy("token").agg(F.array_distinct(F.transform(F.array(*drawn), lambda x: x.dropFields("draw"))).alias("lead"))
+    leaders = stored(own.groupBy("token").agg(F.array_distinct(F.transform(F.array(*drawn), lambda x: x.dropFields("draw"))).alias("lead")), "leaders")
     shared = (
         own.join(leaders, "token")
         .withColumn("lead", F.explode("lead"))
@@ -201,7 +205,7 @@ def _across_groups(own: DataFrame, near: DataFrame) -> DataFrame:
     compared in one task; blocks inside one group are not compared with each
     other. No pair of documents is ever a row.
     """
-    first = own.groupBy("token").agg(F.min("doc_id").alias("a"))
+    first = stored(own.groupBy("token").agg(F.min("doc_id").alias("a")), "first-documents")
     families = connected_components(own.join(first, "token").select("a", F.col("doc_id").alias("b")).where("a <> b"))
     docs = stored(
         own.select("doc_id", "grp").distinct().join(families, F.col("doc_id") == F.col("node")).select("doc_id", "grp", F.col("component").alias("family")), "families"
@@ -224,14 +228,48 @@ def _across_groups(own: DataFrame, near: DataFrame) -> DataFrame:
     return members.join(placed, ["family", "block"]).select("family", "x", "y", "doc_id", "prefix").groupBy("family", "x", "y").applyInArrow(_block_links, "a long, b long")
 
 
+#: Keys from here on stand for rows whose id does not name one text.
+_STAND_IN = 1 << 62
+
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    """``key``, ``doc_id``, ``text`` and the whole ``row``: the key is the id if it names one text.
+
+    Rows whose id several texts share, or that have none, get a key by id and
+    text, so that every text of an id is compared.
+    """
+    texts = documents.where("doc_id is not null").select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text"))
+    several = texts.groupBy("doc_id").agg(F.min("text").alias("lo"), F.max("text").alias("hi")).where((F.col("lo") < F.col("hi")) | (F.col("doc_id") >= _STAND_IN))
+    shared = small_or_shuffled(stored(several.select(F.col("doc_id").alias("shared")), "shared-ids"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    stand_in = F.xxhash64("row.doc_id", "row.text").bitwiseAND(F.lit(_STAND_IN - 1)).bitwiseOR(F.lit(_STAND_IN))
+    own = F.when(F.col("shared").isNull() & F.col("row.doc_id").isNotNull(), F.col("row.doc_id")).otherwise(stand_in)
+    return rows.join(shared, F.col("row.doc_id") == F.col("shared"), "left").select(own.alias("key"), "row.doc_id", "row.text", "row")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, one row per document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links. A text
     without words, or a null one, has no shingles and no links. Rows that
-    share an id are one document to the grouping. A row without an id takes
-    the group of an equal set that has one, else null.
+    share an id but not their text are grouped each by its own text. A row
+    without an id takes part as well; where no linked row has an id either,
+    its ``component_id`` is null.
     """
+    keyed = _keyed(documents.select("doc_id", "text"))
+    groups = stored(_grouped(keyed.select(F.col("key").alias("doc_id"), "text")), "groups").withColumnRenamed("doc_id", "key")
+    names = stored(keyed.where(F.col("key") >= _STAND_IN).select(F.col("key").alias("node"), F.col("doc_id").alias("name")).distinct(), "stand-ins")
+    named = groups.join(small_or_shuffled(names), F.col("key") == F.col("node"), "left")
+    doc_id = F.when(F.col("key") < _STAND_IN, F.col("key")).otherwise(F.col("name"))
+    # The smallest key of a group is its smallest unshared id; a shared one may be smaller.
+    least = stored(named.where("node is not null").groupBy("component_id").agg(F.min("name").alias("least")), "shared-least")
+    own = F.when(F.col("component_id") < _STAND_IN, F.col("component_id"))
+    labelled = named.join(small_or_shuffled(least), "component_id", "left")
+    return labelled.select(doc_id.alias("doc_id"), "n_shingles", F.least(own, "least").alias("component_id"))
+
+
+def _grouped(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of rows whose ids are not null and name one text each."""
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     found = "doc_id long, n_shingles long, set_key binary, prefix array<long>"
@@ -264,27 +302,25 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     same_class = sets.select("doc_id", "set_key").join(classes, "set_key").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
     components = connected_components(links.union(more).union(same_class))
     return (
-        sets.select("doc_id", "n_shingles", "set_key")
-        .join(classes.select("set_key", "class_id"), "set_key", "left")
-        .join(components, F.coalesce("doc_id", "class_id") == F.col("node"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
+        sets.select("doc_id", "n_shingles")
+        .join(components, F.col("doc_id") == F.col("node"), "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row of each near-duplicate group, of the document with the smallest id, with all its columns.
 
-    Repeated rows of an id stay once. Rows without an id are grouped by their
-    texts; those that have no words either all stay.
+    Rows that share an id but not their text are different documents; they stay
+    only where no other document of the group has an id of its own. Rows equal
+    in both stay once; those that have neither an id nor words all stay.
     """
-    stand_in = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
-    keyed = documents.withColumn("_key", F.coalesce("doc_id", stand_in)).withColumn("_named", F.col("doc_id").isNotNull())
-    groups = stored(near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text")), "groups")
-    extra = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_key")).distinct()
-    kept = keyed.join(small_or_shuffled(stored(extra, "near-duplicates")), "_key", "left_anti")
+    keyed = _keyed(documents)
+    groups = stored(_grouped(keyed.select(F.col("key").alias("doc_id"), "text")), "groups")
+    extra = groups.where("component_id != doc_id").select(F.col("doc_id").alias("key")).distinct()
+    kept = keyed.join(small_or_shuffled(stored(extra, "near-duplicates")), "key", "left_anti")
     several = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("words")).where("n > 1")
-    repeated = small_or_shuffled(stored(several.select(F.col("doc_id").alias("_key"), (F.col("words") > 0).alias("_words")), "repeated-rows"))
-    marked = kept.join(repeated, "_key", "left").withColumn("_once", F.coalesce(F.col("_words") | (F.col("_words").isNotNull() & F.col("_named")), F.lit(False)))
-    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    one = marked.where("_once").groupBy("_key").agg(F.min_by(row, F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
-    return marked.where("not _once").select(*[F.col(f"`{c}`") for c in documents.columns]).union(one)
+    marked = kept.join(small_or_shuffled(stored(several.select(F.col("doc_id").alias("key"), "words"), "repeated-rows")), "key", "left")
+    once = F.coalesce((F.col("words") > 0) | (F.col("words").isNotNull() & F.col("doc_id").isNotNull()), F.lit(False))
+    one = marked.where(once).groupBy("key").agg(F.min_by("row", F.xxhash64("row")).alias("row"))
+    return marked.where(~once).select("row.*").union(one.select("row.*"))

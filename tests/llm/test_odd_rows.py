@@ -42,6 +42,19 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(((r.doc_id or 0, r.text) for r in kept)) == sorted([(1, PASSAGE), (5, other), (0, third), (0, ""), (0, "")])
 
 
+def test_texts_that_share_an_id_are_grouped_each_for_itself(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(30)) for name in "abc")
+    rows = [(1, a, 0, "x"), (1, b, 0, "y"), (2, c, 0, "z"), (3, c + " end", 0, "z"), (0, b + " end", 0, "y"), (9, b, 0, "u"), (9, None, 0, "v")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, key int, row string")
+    for _ in range(2):
+        found = sorted(tuple(r)[::2] for r in similarity.near_duplicate_groups(documents).collect())
+        assert found == [(0, 0), (1, 0), (1, 1), (2, 2), (3, 2), (9, 0), (9, 9)]
+        kept = similarity.without_near_duplicates(documents)
+        assert kept.columns == documents.columns
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 9]
+    assert similarity.without_near_duplicates(documents.limit(0)).count() == 0
+
+
 def test_benchmark_in_blocks_equals_one_block(spark):
     documents = spark.createDataFrame([(k, f"start{k} {PASSAGE} other passage here {k}") for k in range(6)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, PASSAGE), (2, "other passage here"), (3, "word3 word4")], "item_id long, text string")
