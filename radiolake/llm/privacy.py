@@ -4,8 +4,14 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 The corpus then tells which other terms disclose one of them: a term t
 discloses an identifier c when knowing t supplies most of the information that
 c itself carries, ``PMI(c; t) >= DISCLOSURE * IC(c)``. Such terms are marked
-wherever they occur. A word found in no text but an identifier's leads straight
-to it, so it is such a term too.
+wherever they occur.
+
+Every word that only one text has meets this for the identifiers in that text,
+and most such words say nothing about them. So two kinds of evidence count: a
+term that several texts have must share the identifier's texts more often than
+chance explains, given how many terms are tested; a term that one text alone
+has must stand within ``REACH`` words of an identifier. In a corpus of few texts
+hardly anything is beyond chance, and the second kind is all there is.
 """
 
 from __future__ import annotations
@@ -16,12 +22,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiolake.llm.storage import small_or_shuffled, stored
+from radiolake.llm.storage import brief_or_shuffled, small_or_shuffled, stored
 
 #: Share of an identifier's information content that a term may supply.
 DISCLOSURE = 0.9
-#: Highest probability that a term and an identifier share as many texts by chance.
+#: Highest probability that any term shares as many texts with an identifier by chance.
 CHANCE = 0.01
+#: Words before and after an identifier that count as close to it.
+REACH = 3
 
 # The look-behinds keep long runs linear and change no match: a run matches from its start or not at all.
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -32,6 +40,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _TERM = r"[\p{L}\p{N}]+"
+#: Stands for an identifier while its neighbours are read; no character has this code.
+_MARK = "\uffff"
+_CLOSE = rf"(?:{_TERM}[^\p{{L}}\p{{N}}{_MARK}]+){{0,{REACH}}}{_MARK}(?:[^\p{{L}}\p{{N}}{_MARK}]+{_TERM}){{0,{REACH}}}"
 _SPAN = "array<struct<start:long,rank:int,end:long,kind:string,value:string>>"
 
 
@@ -69,8 +80,8 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def _located(text: Column, found: Column, pattern: Column, kind: str, rank: int) -> Column:
-    """Spans of all matches ``found`` of a pattern: each starts after the texts between and before them."""
+def _located(text: Column, found: Column, pattern: Column, kind: str, rank: int, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Spans of all matches ``found`` of a pattern, or of the ``wanted`` ones: each starts after the texts between and before them."""
     before = F.transform(F.split(text, pattern, -1), F.char_length)
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("spans"))
     pieces = F.zip_with(before, found, lambda skipped, value: F.struct(skipped.alias("skipped"), value.alias("value")))
@@ -79,7 +90,8 @@ def _located(text: Column, found: Column, pattern: Column, kind: str, rank: int)
         begin = done["at"] + piece["skipped"]
         end = begin + F.char_length(piece["value"])
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
+        longer = F.array_append(done["spans"], span)
+        return F.struct(end.alias("at"), (longer if wanted is None else F.when(wanted(piece["value"]), longer).otherwise(done["spans"])).alias("spans"))
 
     spans = F.aggregate(F.slice(pieces, 1, F.size(found)), start, place)["spans"]
     return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(_SPAN))
@@ -134,8 +146,7 @@ def disclosing_terms(documents: DataFrame) -> DataFrame:
     """Terms (``term``) that disclose an identifier, from the texts of the whole corpus that hold either or both.
 
     ``documents`` has non-null ``text`` and ``base``. Probabilities are shares
-    of different texts: copies count once. However rare an identifier is, its terms are tested: those
-    that may share its texts by chance (``CHANCE``) don't count.
+    of different texts: copies count once.
     """
     keyed = documents.withColumn("text_key", F.xxhash64("text"))
     texts = stored(keyed.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
@@ -143,20 +154,32 @@ def disclosing_terms(documents: DataFrame) -> DataFrame:
     copied = small_or_shuffled(texts.where("copies > 1"))
     # Each copy is its share of one text, so that texts need not be gathered to count them once.
     part = 1 / F.coalesce("copies", F.lit(1))
-    outside = F.when(F.size("base") > 0, _replaced(F.col("text"), F.col("base"), lambda s: F.lit(" "))).otherwise(F.col("text"))
-    words = keyed.join(copied, "text_key", "left").select("text_key", part.alias("part"), (F.size("base") > 0).alias("holds"), F.explode(_terms(outside)).alias("term"))
+    holds = F.size("base") > 0
+    marked = F.when(holds, _replaced(F.col("text"), F.col("base"), lambda s: F.lit(f" {_MARK} "))).otherwise(F.col("text"))
+    words = keyed.join(copied, "text_key", "left").select("text_key", part.alias("part"), holds.alias("holds"), F.explode(_terms(marked)).alias("term"))
     # A term that discloses anything has at least this share of its texts in common with identifiers.
     least = float(max(total, 1)) ** (DISCLOSURE - 1)
     counts = words.groupBy("term").agg(F.round(F.sum("part")).alias("n_term"), F.round(F.sum(F.when(F.col("holds"), F.col("part")))).alias("n_holding"))
     candidates = stored(counts.where(F.col("n_holding") >= least * F.col("n_term")).select("term", "n_term"), "identifier-terms")
-    near = words.where("holds").join(small_or_shuffled(candidates), "term").select("text_key", "term", "n_term").distinct()
-    pairs = near.join(_identifier_places(keyed), "text_key").groupBy("identifier", "n_identifier", "term", "n_term").agg(F.count(F.lit(1)).alias("n_both"))
+
+    around = F.array_join(F.regexp_extract_all(marked, F.lit(_CLOSE), F.lit(0)), " ")
+    close = stored(keyed.where(holds).select(F.explode(_terms(around)).alias("term")).distinct(), "close-terms")
+    single = candidates.where("n_term <= 1").join(brief_or_shuffled(close, F.octet_length("term")), "term").select("term")
+
+    tested = candidates.where("n_term > 1")
+    shared = words.where("holds").join(brief_or_shuffled(tested, F.octet_length("term")), "term").select("text_key", "term", "n_term").distinct()
+    pairs = shared.join(_identifier_places(keyed), "text_key").groupBy("identifier", "n_identifier", "term", "n_term").agg(F.count(F.lit(1)).alias("n_both"))
     information = -F.log(F.col("n_identifier") / total)
-    expected = F.col("n_identifier") * F.col("n_term") / F.lit(float(total))
-    shared = F.log(F.col("n_both") / expected)
-    # Chernoff's bound on the probability of n_both or more common texts.
-    by_chance = F.col("n_both") * (1 - shared) - expected
-    return pairs.where((information > 0) & (shared >= DISCLOSURE * information) & (by_chance <= math.log(CHANCE))).select("term").distinct()
+    supplied = F.log(F.col("n_both") * float(total) / (F.col("n_identifier") * F.col("n_term")))
+    by_chance = _log_choices(F.col("n_term"), F.col("n_both")) - F.col("n_both") * information + math.log(max(tested.count(), 1))
+    several = pairs.where((information > 0) & (supplied >= DISCLOSURE * information) & (by_chance <= math.log(CHANCE))).select("term")
+    return single.union(several).distinct()
+
+
+def _log_choices(n: Column, k: Column) -> Column:
+    """Logarithm of the number of ways to choose k of n, by Stirling's bound."""
+    rest = n - k
+    return F.when(rest <= 0, 0.0).otherwise(n * F.log(n) - k * F.log(k) - rest * F.log(rest) + F.log(n / (2 * math.pi * k * rest)) / 2)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -172,11 +195,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term")
     if terms.isEmpty():
         return found.withColumn("spans", F.col("base"))
-    held = rows.select("doc_id", words).join(small_or_shuffled(terms), "term").groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
-    joined = found.join(small_or_shuffled(stored(held, "documents-with-terms"), 100_000), "doc_id", "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    marked = joined.withColumn("_pattern", pattern).withColumn("_terms", F.when(F.col("terms").isNotNull(), F.regexp_extract_all("text", "_pattern", F.lit(0))))
-    more = F.when(F.size("_terms") > 0, _located(F.col("text"), F.col("_terms"), F.col("_pattern"), "term", len(PATTERNS))).otherwise(F.array().cast(_SPAN))
+    held = rows.select("doc_id", words).join(brief_or_shuffled(terms, F.octet_length("term")), "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+    held = stored(held, "documents-with-terms")
+    marked = found.join(brief_or_shuffled(held, F.octet_length(F.array_join("terms", " ")) + 20 * F.size("terms")), "doc_id", "left")
+    marked = marked.withColumn("_words", F.when(F.col("terms").isNotNull(), F.regexp_extract_all("text", F.lit(_TERM), F.lit(0))))
+    known = lambda word: F.array_contains("terms", F.lower(word))
+    more = F.when(F.size("_words") > 0, _located(F.col("text"), F.col("_words"), F.lit(_TERM), "term", len(PATTERNS), known)).otherwise(F.array().cast(_SPAN))
     outside = F.filter(more, lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     return marked.withColumn("spans", F.array_sort(F.concat("base", outside))).select("doc_id", "text", "base", "spans")
 

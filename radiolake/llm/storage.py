@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiolake.session import scratch_dir
@@ -30,3 +30,12 @@ def small_or_shuffled(narrow: DataFrame, limit: int = BROADCAST_ROWS) -> DataFra
     saves a shuffle of the texts. A larger table joins by shuffle.
     """
     return F.broadcast(narrow) if narrow.count() <= limit else narrow
+
+
+#: Bytes of texts that a join may broadcast.
+BROADCAST_BYTES = 10_000_000
+
+
+def brief_or_shuffled(df: DataFrame, size: Column, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint if its rows, of ``size`` bytes each and some overhead, stay within ``limit``."""
+    return F.broadcast(df) if (df.agg(F.sum(size + 50)).first()[0] or 0) <= limit else df
