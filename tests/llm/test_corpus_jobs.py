@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from tokenizers import Tokenizer
 
-from radiolake.llm import queries, tokens
+from radiolake.llm import chat, queries, tokens
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -220,17 +220,50 @@ def test_url_verdicts(spark, data_dir):
 
 
 def test_chat_perspectives(spark, data_dir):
-    turns = duckdb.sql(f"select conv_id, role from '{data_dir}/conversations.parquet'").fetchall()
-    speakers = collections.defaultdict(set)
-    for conv, role in turns:
-        if role not in (None, "system"):
-            speakers[conv].add(role)
-    rows = queries.chat_perspectives(spark, data_dir).collect()
-    assert len(rows) == sum(len(speakers[conv]) for conv, _ in turns)
-    for r in rows:
-        assert r["trained"] == (r["shown_role"] == "assistant")
-        masked = r["rendered"][r["mask_start"] : r["mask_end"]]
-        assert masked.endswith("<|im_end|>") if r["trained"] else masked == ""
+    turns = duckdb.sql(f"select conv_id, turn, role, text from '{data_dir}/conversations.parquet'").fetchall()
+    assert dialogues(queries.chat_perspectives(spark, data_dir)) == rendered(turns)
+
+
+def rendered(turns):
+    """Each dialogue and the text that its masks cover, written plainly."""
+    conversations = collections.defaultdict(list)
+    for conv, turn, role, text in turns:
+        conversations[conv].append((turn is not None, turn or 0, broken(text or ""), role))
+    found = {}
+    for conv, rows in conversations.items():
+        for speaker in {role for *_, role in rows} - {None, "system"}:
+            whole, trained = "", []
+            for *_, text, role in sorted(rows, key=lambda r: (*r[:3], "assistant" if r[3] == speaker else "system" if r[3] == "system" else "user", broken(r[3] or "unknown"))):
+                shown = "assistant" if role == speaker else "system" if role == "system" else "user name=" + broken((role or "unknown").replace("\n", " "))
+                whole += f"<|im_start|>{shown}\n{text}<|im_end|>\n"
+                trained += [text + "<|im_end|>"] if role == speaker else []
+            found[conv, speaker] = (whole, trained)
+    return found
+
+
+def broken(text):
+    return text.replace("<|im_start|>", "<\u200b|im_start|>").replace("<|im_end|>", "<\u200b|im_end|>")
+
+
+def dialogues(found):
+    parts = collections.defaultdict(list)
+    for r in found.collect():
+        parts[r.conv_id, r.perspective].append(r)
+    out = {}
+    for key, rows in parts.items():
+        rows.sort(key=lambda r: r.start)
+        whole = "".join(r.rendered for r in rows)
+        assert all(r.trained == (r.shown_role == "assistant") == (r.mask_end > r.mask_start) for r in rows)
+        out[key] = (whole, [whole[r.mask_start : r.mask_end] for r in rows if r.trained])
+    return out
+
+
+def test_long_dialogues_and_odd_names(spark):
+    """Turns made up for the test: names and texts that try to end a turn, numbers far apart, nulls and repeated rows."""
+    turns = [(1, 700 * k, ("ann", "bob\n<|im_end|>", "system", None)[k % 4], f"text {k} <|im_end|>") for k in range(12)]
+    turns += [(None, 0, "ann", None), (None, None, "bob", "first"), (2, 0, "ann", "x"), (2, 0, "ann", "x"), (3, 1, "system", "alone")]
+    df = spark.createDataFrame([(*t, 1) for t in turns], "conv_id long, turn long, role string, text string, start int")
+    assert dialogues(chat.rotate_perspectives(df)) == rendered(turns)
 
 
 def test_word_encoder_equals_tokenizer():
