@@ -51,6 +51,28 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return found
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """Address of a link ``target`` found on the page ``url``: with its own host, from the root, or from the page's folder.
+
+    Null for targets of another kind, such as mail addresses.
+    """
+    target = F.regexp_extract(target, r"(?s)^[^#]*", 0)
+    folder = F.regexp_extract(F.when(url_path(url) == "", "/").otherwise(url_path(url)), r"(?s)^.*/", 0)
+    path = F.regexp_replace(F.concat(folder, F.regexp_extract(target, r"(?s)^[^?]*", 0)), r"/\.(?=/)", "")
+    # Each pass takes every folder that ".." follows; what is left of ".." would lead above the root.
+    passes = F.sequence(F.lit(1), F.greatest(F.regexp_count(path, F.lit(r"/\.\.(?=/)")), F.lit(1)))
+    climbed = F.aggregate(passes, path, lambda p, i: F.regexp_replace(p, r"/(?!\.\./)[^/]+/\.\.(?=/)", ""), lambda p: F.regexp_replace(p, r"^(/\.\.)+(?=/)", ""))
+    relative = F.concat(url_host(url), climbed, F.regexp_extract(target, r"(?s)\?.*$", 0))
+    return (
+        F.when(target == "", None)
+        .when(target.contains("://"), url_address(target))
+        .when(target.startswith("//"), url_address(F.concat(F.lit("http:"), target)))
+        .when(target.startswith("/"), F.concat(url_host(url), target))
+        .when(target.startswith("?"), F.concat(url_host(url), url_path(url), target))
+        .when(~target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), relative)
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` from each page's address to the one its canonical link or its refresh redirect names.
 
@@ -61,10 +83,8 @@ def alias_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract("html", r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1
     )
     target = F.explode(F.transform(F.array(canonical, refresh), lambda link: F.replace(link, F.lit("&amp;"), F.lit("&"))))
-    links = pages.where("url is not null and html is not null").select(url_address(F.col("url")).alias("a"), "host", target.alias("target")).where("target <> ''")
-    named = F.when(F.col("target").contains("://"), url_address(F.col("target")))
-    local = F.when(F.col("target").startswith("/"), F.concat("host", F.regexp_extract("target", "^[^#]*", 0)))
-    return links.select("a", F.coalesce(named, local).alias("b")).where("b is not null and a <> b")
+    links = pages.where("url is not null and html is not null").select("url", target.alias("target")).where("target <> ''")
+    return links.select(url_address(F.col("url")).alias("a"), resolved(F.col("target"), F.col("url")).alias("b")).where("b is not null and a <> b")
 
 
 def judge_pages(pages: DataFrame, links: DataFrame | None = None, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
