@@ -55,17 +55,25 @@ def with_copies(documents: DataFrame, targets: DataFrame, seed: int = 17) -> Dat
     """Add ``_target``, ``_source_size`` and ``_copies``: floor(rate), plus one with the rate's fraction as probability.
 
     The draw is a seeded hash of ``doc_id``, so reruns agree; rows that share
-    an id are drawn alike, as are all rows without one.
+    an id are drawn alike. Rows without one are drawn by their ``text``, if
+    there is such a column.
     """
+    own = F.coalesce("doc_id", F.xxhash64("text")) if "text" in documents.columns else F.col("doc_id")
     t = targets.select(F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), F.col("rate").alias("_rate"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("mix"), "doc_id"), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("mix"), own), 11) / float(1 << 53)
     copies = F.floor("_rate") + F.when(draw < F.col("_rate") - F.floor("_rate"), 1).otherwise(0)
     joined = documents.join(t, documents["source"].eqNullSafe(t["_source"]), "left")
     return joined.withColumn("_copies", copies.cast("int")).drop("_source", "_rate")
 
 
 def mixed_documents(documents: DataFrame, seed: int = 17) -> DataFrame:
-    """The mix itself: every document as often as it was drawn, with its own columns."""
+    """The mix itself: every document as often as it was drawn, with its own columns.
+
+    A null or empty text has no words and adds nothing to its source's size,
+    but is drawn at the source's rate like any other. A source without any
+    words is left out. A null source is a source of its own.
+    """
     targets = source_targets(documents.select("source", word_count(F.col("text")).alias("size")))
-    drawn = with_copies(documents, targets, seed).where(F.col("_copies") > 0)
-    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)
+    rows = documents.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    drawn = with_copies(rows, targets, seed).where(F.col("_copies") > 0)
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*")
