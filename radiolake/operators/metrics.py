@@ -334,3 +334,22 @@ def top_of(values, findings: Sequence[str] = MANIFEST_FINDINGS):
         m.alias("top_prob"),
         F.when(m.isNotNull(), F.exp(m) / denom).alias("top_softmax"),
     ]
+
+
+def missed_more(counts: DataFrame, known: Column) -> DataFrame:
+    """Add the difference of two miss rates with its 95% interval, and whether it leaves 0 out.
+
+    ``counts`` has ``n_pos`` and ``n_missed`` of a group, ``other_pos`` and
+    ``other_missed`` of all others. Where ``known`` is false, the misses and
+    all that follows from them are null.
+    """
+
+    def share(missed: str, pos: str) -> tuple[Column, Column]:
+        p = (F.col(missed) + 1) / (F.col(pos) + 2)
+        return p, p * (1 - p) / (F.col(pos) + 2)
+
+    (p, p_var), (q, q_var) = share("n_missed", "n_pos"), share("other_missed", "other_pos")
+    margin = 1.96 * F.sqrt(p_var + q_var)
+    staged = counts.withColumn("diff", p - q).withColumn("ci_low", p - q - margin).withColumn("ci_high", p - q + margin)
+    staged = staged.withColumn("differs", (F.col("ci_low") > 0) | (F.col("ci_high") < 0))
+    return staged.withColumns({c: F.when(known, F.col(c)) for c in ("n_missed", "other_missed", "diff", "ci_low", "ci_high", "differs")})

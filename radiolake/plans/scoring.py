@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,12 +73,12 @@ def batch_predict(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEA
     return keys.join(scored, "image_index").select("image_index", "position", "batch", "probs")
 
 
-def scored_folds(spark: SparkSession, data_dir: str, head: feat.Head, *folds: str) -> DataFrame:
-    """Distinct manifest rows of the folds with the head's ``probs``, integer ``labels`` and 0/1 ``truths``."""
+def scored_folds(spark: SparkSession, data_dir: str, head: feat.Head, *folds: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct manifest rows of the folds with the head's ``probs``, integer ``labels`` and 0/1 ``truths``; ``keep`` names further columns."""
     manifest = read_table(spark, data_dir, "manifest").where(F.col("fold").isin(*folds)).distinct()
     scores = feat.head_scores(read_table(spark, data_dir, "feature_maps"), head)
     truths = F.array(*[finding_truth(F.col(f).cast("double")) for f in MANIFEST_FINDINGS])
-    return manifest.join(scores, "image_index").select("image_index", "fold", "probs", label_vector().alias("labels"), truths.alias("truths"))
+    return manifest.join(scores, "image_index").select("image_index", "fold", "probs", label_vector().alias("labels"), truths.alias("truths"), *keep)
 
 
 def predictions_wide(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEAD) -> DataFrame:
@@ -90,13 +92,13 @@ def predictions_wide(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_
     )
 
 
-def scored_pairs(scored: DataFrame) -> DataFrame:
+def scored_pairs(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per scored example and finding: its truth ``y`` and ``score``."""
     structs = [
         F.struct(F.lit(f).alias("label"), F.get("truths", k).alias("y"), F.get("probs", k).alias("score"))
         for k, f in enumerate(MANIFEST_FINDINGS)
     ]
-    return scored.select("image_index", "fold", F.inline(F.array(*structs)))
+    return scored.select("image_index", "fold", *keep, F.inline(F.array(*structs)))
 
 
 def _ordered(aucs: DataFrame) -> DataFrame:
@@ -128,6 +130,38 @@ def operating_points(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_
     return _ordered(every.join(points, "label", "left"))
 
 
+AUDITED = ("patient_sex", "view_position", "patient_age")
+
+
+def audit_patient_groups(spark: SparkSession, data_dir: str, head_id: str = DEFAULT_HEAD) -> DataFrame:
+    """Whether a saved head misses findings more often in one patient group than in all others, by sex, view and age.
+
+    Test examples are called positive at the thresholds of
+    :func:`operating_points`. Ages count by decade. The interval is that of a
+    difference of two shares, each with one more miss and one more hit.
+    """
+    head = head_from_table(spark, data_dir, head_id)
+    pairs = cut_lineage(scored_pairs(scored_folds(spark, data_dir, head, "val", "test", keep=AUDITED), AUDITED))
+    test = pairs.where("fold = 'test'")
+    # One row per finding.
+    cuts = F.broadcast(metrics.operating_points(pairs.where("fold = 'val'"), test).select("label", "threshold"))
+    age = F.when(F.col("patient_age").between(0, 120), (F.floor(F.col("patient_age") / 10) * 10).cast("string"))
+    groups = {"sex": F.col("patient_sex"), "view": F.col("view_position"), "age": age}
+    members = F.array(*[F.struct(F.lit(a).alias("attribute"), F.coalesce(g, F.lit("unknown")).alias("group_name")) for a, g in groups.items()])
+    missed = F.count_if((F.col("y") == 1) & (F.col("score") < F.col("threshold")))
+    counts = (
+        test.join(cuts, "label", "left")
+        .select("label", "y", "score", "threshold", F.inline(members))
+        .groupBy("attribute", "group_name", "label")
+        .agg(F.sum("y").cast("long").alias("n_pos"), missed.alias("n_missed"), F.max("threshold").alias("threshold"))
+    )
+    everyone = Window.partitionBy("attribute", "label")
+    return metrics.missed_more(
+        counts.withColumn("other_pos", F.sum("n_pos").over(everyone) - F.col("n_pos")).withColumn("other_missed", F.sum("n_missed").over(everyone) - F.col("n_missed")),
+        F.col("threshold").isNotNull(),
+    ).select("attribute", "group_name", "label", "n_pos", "n_missed", "other_pos", "other_missed", "diff", "ci_low", "ci_high", "differs")
+
+
 def export_results_csv(spark: SparkSession, data_dir: str, model_name: str = "sgd_noflip", out_dir: str | None = None) -> DataFrame:
     """Export one stored model's test predictions (wide) and AUC table as CSV; return the AUCs read back."""
     if model_name not in MODEL_NAMES:

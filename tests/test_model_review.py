@@ -111,3 +111,29 @@ def test_fold_manifest(spark, sf0001, tmp_path):
         for f in STUDY_FINDINGS:
             t = text[r.image_index][f]
             assert r[f] == (None if t is None or t.strip() == "NaN" else float(t))
+
+
+def test_patient_groups(spark, sf001):
+    """Miss rates of every group, counted from the manifest and the scores."""
+    points = {r.label: r.threshold for r in scoring.operating_points(spark, sf001).collect()}
+    scores = {r.image_index: r.probs for r in scoring.sigmoid_head(spark, sf001).collect()}
+    rows = [r for r in spark.read.parquet(f"{sf001}/manifest.parquet").where("fold = 'test'").distinct().collect() if r.image_index in scores]
+    decade = lambda age: str(age // 10 * 10) if age is not None and 0 <= age <= 120 else "unknown"
+    attributes = {"sex": lambda r: r.patient_sex or "unknown", "view": lambda r: r.view_position or "unknown", "age": lambda r: decade(r.patient_age)}
+    found = {(r.attribute, r.group_name, r.label): r for r in scoring.audit_patient_groups(spark, sf001).collect()}
+    assert found.keys() == {(a, g(r), f) for a, g in attributes.items() for r in rows for f in MANIFEST_FINDINGS}
+    for (attribute, group, label), r in found.items():
+        k, cut = MANIFEST_FINDINGS.index(label), points[label]
+        positive = [x for x in rows if x[label] is not None and x[label] > 0]
+        own = [x for x in positive if attributes[attribute](x) == group]
+        assert (r.n_pos, r.other_pos) == (len(own), len(positive) - len(own))
+        if cut is None:
+            assert r.n_missed is r["diff"] is r.differs is None
+            continue
+        missed = [x for x in positive if scores[x.image_index][k] < cut]
+        n = sum(x in own for x in missed)
+        assert (r.n_missed, r.other_missed) == (n, len(missed) - n)
+        p, q = (n + 1) / (r.n_pos + 2), (r.other_missed + 1) / (r.other_pos + 2)
+        margin = 1.96 * math.sqrt(p * (1 - p) / (r.n_pos + 2) + q * (1 - q) / (r.other_pos + 2))
+        assert (r["diff"], r.ci_low, r.ci_high) == pytest.approx((p - q, p - q - margin, p - q + margin))
+        assert r.differs == (abs(p - q) > margin)
