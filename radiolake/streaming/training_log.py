@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from radiolake.streaming.tables import stream_table
+
 BATCH_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -108,15 +110,6 @@ def epoch_updates(batches: DataFrame) -> DataFrame:
     )
 
 
-def _is_folder(path: str) -> bool:
-    from pyarrow import fs
-
-    from radiolake.session import as_uri
-
-    filesystem, inner = fs.FileSystem.from_uri(as_uri(path))
-    return filesystem.get_file_info(inner).type == fs.FileType.Directory
-
-
 def start_epoch_log(
     spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ):
@@ -125,10 +118,7 @@ def start_epoch_log(
     ``out_dir`` holds ``checkpoint/`` and ``updates/``; starting again with
     the same folder resumes from the recorded progress.
     """
-    reader = spark.readStream.schema(BATCH_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source) if _is_folder(source) else reader.option("pathGlobFilter", source.rstrip("/").rsplit("/", 1)[1]).parquet(source.rstrip("/").rsplit("/", 1)[0])
+    stream = stream_table(spark, source, BATCH_SCHEMA, max_files_per_trigger)
     out = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
