@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from radiolake.llm.storage import stored
 from radiolake.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+#: States ``item_search`` in SQL.
+RANKED_DOCUMENTS_SQL = Path(__file__).with_name("ranked_documents.sql").read_text()
 
 
 def tokenizer_file() -> str:

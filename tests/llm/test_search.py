@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import pytest
 
-from radiolake.llm import search
+from radiolake.llm import queries, search
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -61,3 +62,10 @@ def test_small_blocks_and_empty_tables(spark, corpus):
     assert {tuple(r) for r in search.ranked_documents(d, q).collect()} == ranked(docs, items)
     assert search.ranked_documents(d.where("false"), q).count() == 0
     assert search.ranked_documents(d, q.where("false")).count() == 0
+
+
+def test_item_search_equals_its_sql(spark, data_dir):
+    con = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    assert sorted(tuple(r) for r in queries.item_search(spark, data_dir).collect()) == sorted(con.execute(queries.RANKED_DOCUMENTS_SQL).fetchall())
