@@ -40,7 +40,9 @@ class WindowTable:
             hashes = np.concatenate([h for h, _ in parts])
             item = np.concatenate([np.full(len(h), k) for h, k in parts])
             at = np.concatenate([np.arange(len(h)) for h, _ in parts])
-            order = np.argsort(hashes, kind="stable")
+            # An item that repeats a window has it once.
+            order = np.lexsort((at, item, hashes))
+            order = order[np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(item[order]) != 0))]
             seen = np.zeros(1 << 20, bool)
             seen[hashes >> np.uint64(44)] = True
             self.by_length[length] = (hashes[order], item[order], at[order], seen)
@@ -52,14 +54,18 @@ class WindowTable:
         marked, items = np.zeros(len(words) + 1, np.int64), set()
         for length, (known, item, at, seen) in self.by_length.items():
             own = window_hashes(hashes, length)
+            # Windows of this text that were found before: all their items are known already.
+            found: dict[int, list[bytes]] = {}
             for i in np.flatnonzero(seen[own >> np.uint64(44)]).tolist():
-                k = np.searchsorted(known, own[i])
-                hit = False
+                value, window = int(own[i]), words[i : i + length]
+                hit = found.get(value) == window
+                k = len(known) if hit else int(np.searchsorted(known, own[i]))
                 while k < len(known) and known[k] == own[i]:
                     j, start = int(item[k]), int(at[k])
-                    if words[i : i + length] == self.words[j][start : start + length]:
+                    if window == self.words[j][start : start + length]:
                         items.add(j)
                         hit = True
+                        found[value] = window
                     k += 1
                 if hit:
                     marked[i] += 1

@@ -84,6 +84,22 @@ def test_links_of_every_form_are_followed(spark):
     assert found == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "block", 7: "allow"}
 
 
+def test_repeated_words_are_compared_once():
+    class Counted(bytes):
+        compared = 0
+
+        def __eq__(self, other):
+            Counted.compared += 1
+            return bytes(self) == other
+
+        __hash__ = bytes.__hash__
+
+    table = decontamination.WindowTable([("a", b"word " * 5_000), ("b", b"word " * 20)])
+    table.words = [[Counted(w) for w in words] for words in table.words]
+    assert table.scan(b"word " * 5_000) == (5_000, [(0, 5_000)], {0, 1})
+    assert Counted.compared < 100
+
+
 def test_benchmark_in_blocks_equals_one_block(spark):
     documents = spark.createDataFrame([(k, f"start{k} {PASSAGE} other passage here {k}") for k in range(6)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, PASSAGE), (2, "other passage here"), (3, "word3 word4")], "item_id long, text string")
