@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiolake.llm import chat, decontamination, fingerprints, lines, mixing, privacy, quality, rules, search, similarity, tokens, urls
+from radiolake.llm import chat, decontamination, lines, mixing, privacy, quality, rules, search, similarity, tokens, urls
 from radiolake.llm.storage import stored
 from radiolake.session import read_table
 
@@ -44,13 +44,6 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
-def winnowed_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each text and of its half-replaced version, and how alike they and the next text's are."""
-    compared = fingerprints.compare_with_next(read_table(spark, data_dir, "documents"))
-    edited = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
-    return compared.select("doc_id", "n_chars", edited, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-
-
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of each document."""
     return similarity.near_duplicate_groups(read_table(spark, data_dir, "documents"))

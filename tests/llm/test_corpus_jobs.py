@@ -84,23 +84,6 @@ def test_source_mix(spark, data_dir, texts):
     assert sum(taken.values()) == pytest.approx(sum(target.values()), rel=0.1)
 
 
-def test_fingerprints(spark, data_dir, texts):
-    found = by_id(queries.winnowed_fingerprints(spark, data_dir))
-    ids = list(texts)
-    by_text = {}
-    nearer = 0
-    for i, following in zip(ids, ids[1:] + ids[:1]):
-        text, other, row = texts[i] or "", texts[following] or "", found[i]
-        cut = len(text) // 2
-        edited = text[: len(text) - cut] + other[:cut]
-        assert row["n_chars"] == len(text) and row["edited_sha256"] == sha(edited)
-        assert by_text.setdefault(text, row["fingerprint"]) == row["fingerprint"]
-        assert by_text.setdefault(edited, row["edited_fingerprint"]) == row["edited_fingerprint"]
-        assert 0 <= row["near_next"] <= 1 and 0 <= row["near_edited"] <= 1
-        nearer += row["near_edited"] > row["near_next"]
-    assert nearer > 0.8 * len(ids)
-
-
 def test_near_duplicates(spark, data_dir, texts):
     sets = {}
     for i, text in texts.items():

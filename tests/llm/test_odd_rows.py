@@ -14,7 +14,7 @@ JOBS = {
     "decontamination": lambda d, b: decontamination.contamination(d, b),
     "removal": lambda d, b: decontamination.remove_contaminated(d, b),
     "mix": lambda d, b: mixing.mixed_documents(d),
-    "fingerprints": lambda d, b: fingerprints.compare_with_next(d),
+    "fingerprints": lambda d, b: fingerprints.document_fingerprints(d),
     "groups": lambda d, b: similarity.near_duplicate_groups(d),
     "lines": lambda d, b: lines.drop_repeated_lines(d),
     "quality": lambda d, b: quality.good_documents(d, d.select("doc_id", F.lit(1).alias("quality"))),
