@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiolake.llm.storage import stored
+from radiolake.session import scratch_dir
 
 #: Shortest line key, in code points, that counts as repeated, and in how many documents.
 MIN_CHARS = 40
@@ -45,36 +47,90 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (hi, lo, ids)], ["hi", "lo", "doc_id"])
 
 
+_RUN = "hi long, lo long, n long, keeper long"
+_STATE = "version int, level int, run string"
+
+
+def line_keys(documents: DataFrame) -> DataFrame:
+    """Hash (``hi``, ``lo``) and ``doc_id`` of every different long line of each document, stored."""
+    return stored(documents.select("doc_id", "text").mapInArrow(_line_keys, _LINE), "line-keys")
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hi", "lo").agg(F.sum("n").alias("n"), F.max("keeper").alias("keeper"))
+
+
 class LineRuns:
-    """Line hashes seen so far with the document that keeps each line, in sorted runs by level."""
+    """The lines of all documents seen so far, as sorted runs by level in a folder that later jobs can reopen.
 
-    def __init__(self) -> None:
-        self.levels: list[list[DataFrame]] = []
+    A run has the hash of each line, the number ``n`` of documents that hold
+    it, and its ``keeper``, the largest ``doc_id`` of these. A line may stand
+    in several runs, whose numbers add up. Once a run alone shows that a line
+    is repeated, later batches leave the line out, unless they bring a larger
+    keeper: ``n`` is then at least ``MIN_DOCUMENTS``, but no exact count.
 
-    def all(self) -> DataFrame | None:
-        runs = [run for level in self.levels for run in level]
-        merged = runs[0] if runs else None
-        for run in runs[1:]:
-            merged = merged.union(run)
-        return merged
+    ``<folder>/state`` names the runs in use. Runs that were merged into
+    others stay in the folder and can be deleted by whoever owns it.
+    """
 
-    def add(self, batch: DataFrame) -> None:
-        """Add the lines of ``batch`` (``hi``, ``lo``, ``doc_id``) that no run has yet; its largest ``doc_id`` keeps a line."""
-        own = batch.groupBy("hi", "lo").agg(F.max("doc_id").alias("keeper"))
-        seen = self.all()
-        fresh = own if seen is None else own.join(seen.hint("merge"), ["hi", "lo"], "left_anti")
-        self._put(0, fresh)
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        self.spark = spark
+        self.folder = (folder or scratch_dir(spark, "line-runs")).rstrip("/")
+        self.version = 0
+        self.levels: list[list[str]] = []
+
+    @classmethod
+    def reopen(cls, spark: SparkSession, folder: str) -> LineRuns:
+        """The runs that earlier jobs left in ``folder``. A job that was stopped while adding documents left no trace in them."""
+        runs = cls(spark, folder)
+        states = spark.read.schema(_STATE).parquet(f"{runs.folder}/state")
+        runs.version = states.agg(F.max("version")).first()[0]
+        # One row for each run in use.
+        for row in states.where(F.col("version") == runs.version).orderBy("level", "run").collect():
+            runs.levels += [[] for _ in range(row.level + 1 - len(runs.levels))]
+            runs.levels[row.level].append(row.run)
+        return runs
+
+    def _read(self, names: list[str]) -> DataFrame:
+        return self.spark.read.schema(_RUN).parquet(*[f"{self.folder}/{name}" for name in names])
 
     def _put(self, level: int, run: DataFrame) -> None:
-        if level == len(self.levels):
-            self.levels.append([])
-        self.levels[level].append(stored(run.repartitionByRange("hi", "lo").sortWithinPartitions("hi", "lo"), f"line-run-{level}"))
+        """Write a range-partitioned run; merge the runs of its level once they are ``FANOUT``."""
+        name = f"run-{level}-{uuid.uuid4().hex[:12]}"
+        run.sortWithinPartitions("hi", "lo").write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
+        self.levels += [[] for _ in range(level + 1 - len(self.levels))]
+        self.levels[level].append(name)
         if len(self.levels[level]) == FANOUT:
-            merged = self.levels[level][0]
-            for other in self.levels[level][1:]:
-                merged = merged.union(other)
+            merged = self._read(self.levels[level]).repartitionByRange("hi", "lo")
             self.levels[level] = []
-            self._put(level + 1, merged)
+            self._put(level + 1, _added_up(merged))
+
+    def add(self, keys: DataFrame, batches: int = BATCHES) -> None:
+        """Add the ``line_keys`` of documents that the runs do not have yet, in batches of falling ids."""
+        shares = F.array(*[F.lit(i / batches) for i in range(1, batches)])
+        cuts = (keys.agg(F.percentile_approx("doc_id", shares)).first()[0] or []) if batches > 1 else []
+        # Batch 0 has the largest ids; rows without an id come last.
+        cuts = sorted(set(cuts), reverse=True)
+        place = F.lit(len(cuts))
+        for k, cut in reversed(list(enumerate(cuts))):
+            place = F.when(F.col("doc_id") >= cut, k).otherwise(place)
+        for k in range(len(cuts) + 1):
+            own = keys.where(place == k).groupBy("hi", "lo").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper"))
+            names = [name for level in self.levels for name in level]
+            if names:
+                settled = self._read(names).where(F.col("n") >= MIN_DOCUMENTS).select("hi", "lo", F.col("keeper").alias("_keeper")).hint("merge")
+                same = (own.hi == settled.hi) & (own.lo == settled.lo)
+                own = own.join(settled, same & (own.keeper.isNull() | (settled._keeper >= own.keeper)), "left_anti")
+            self._put(0, own.repartitionByRange("hi", "lo"))
+        self.version += 1
+        rows = [(self.version, level, name) for level, names in enumerate(self.levels) for name in names]
+        self.spark.createDataFrame(rows, _STATE).coalesce(1).write.mode("append").parquet(f"{self.folder}/state")
+
+    def repeated(self) -> DataFrame:
+        """``hi``, ``lo`` and ``keeper`` of the lines that at least ``MIN_DOCUMENTS`` documents hold."""
+        names = [name for level in self.levels for name in level]
+        rows = self._read(names) if len(names) == 1 else _added_up(self._read(names))
+        return rows.where(F.col("n") >= MIN_DOCUMENTS).select("hi", "lo", "keeper")
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,31 +153,29 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, runs: LineRuns | None = None, batches: int = BATCHES) -> DataFrame:
     """``doc_id``, ``n_lines``, ``n_dropped``, the ``kept`` text and its ``kept_sha256``.
 
     A line of at least 40 code points that at least 5 documents hold stays
     only in the largest ``doc_id`` that holds it; there all its occurrences
-    stay. Other lines stay as they are. Documents are taken in ``batches`` of
-    falling ids: lines that the runs already have belong to a larger id, the
-    others are added as a new run.
+    stay. Other lines stay as they are. With ``runs`` of earlier documents,
+    these count as well, and the new ones are added to the runs.
 
     A null or empty text is one empty line. Rows that share an id count as
     several documents and keep a line together. A row without an id counts
     too, but loses and keeps nothing.
     """
-    lines = stored(documents.select("doc_id", "text").mapInArrow(_line_keys, _LINE), "line-keys")
+    keys = line_keys(documents)
+    runs = runs or LineRuns(documents.sparkSession)
+    runs.add(keys, batches)
+    return without_repeated_lines(documents, keys, runs)
+
+
+def without_repeated_lines(documents: DataFrame, keys: DataFrame, runs: LineRuns) -> DataFrame:
+    """``drop_repeated_lines`` for documents that ``runs`` already have; ``keys`` are their ``line_keys``."""
     # Stored before the join, so that Spark can split a line that very many documents hold.
-    frequent = stored(lines.groupBy("hi", "lo").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_DOCUMENTS).drop("n"), "frequent-lines")
-    repeated = stored(lines.join(frequent.hint("merge"), ["hi", "lo"]).where("doc_id is not null"), "repeated-lines")
-    shares = F.array(*[F.lit(i / batches) for i in range(1, batches)])
-    cuts = repeated.agg(F.percentile_approx("doc_id", shares)).first()[0] or []
-    bounds = [None, *sorted(set(cuts)), None]
-    runs = LineRuns()
-    for low, high in reversed(list(zip(bounds, bounds[1:]))):
-        part = repeated if low is None else repeated.where(F.col("doc_id") >= low)
-        runs.add(part if high is None else part.where(F.col("doc_id") < high))
-    losing = repeated.join(runs.all(), ["hi", "lo"]).where(F.col("keeper") != F.col("doc_id"))
+    repeated = stored(runs.repeated(), "repeated-lines")
+    losing = keys.join(repeated.hint("merge"), ["hi", "lo"]).where(F.col("keeper") != F.col("doc_id"))
     drops = stored(losing.groupBy("doc_id").agg(F.collect_set(F.struct("hi", "lo")).alias("drops")), "dropped-lines")
     # The drops grow with the corpus, so texts are always shuffled to them.
     joined = documents.select("doc_id", "text").join(drops.hint("merge"), "doc_id", "left").select("doc_id", "text", "drops")
