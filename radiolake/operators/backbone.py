@@ -138,7 +138,7 @@ def images_to_feature_maps(
                     if img is None:
                         continue
                     take.append(i)
-                    tensors.append(pixels.normalize(pixels.to_tensor(img)).astype(np.float32))
+                    tensors.append(pixels.to_normalized_tensor(img))
                 if not take:
                     continue
                 maps = model(np.stack(tensors))
