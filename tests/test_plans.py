@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from radiolake.operators.cohort import sample_exact_n
-from radiolake.plans import prepare, runs
+from radiolake.plans import explain, prepare, runs
 from radiolake.session import read_table
 from radiolake.sources.images import valid_images
 
@@ -30,3 +30,10 @@ def test_sampling_sorts_one_range_of_the_hash(spark):
     assert text.count("TakeOrderedAndProject") == 1 and "rangepartitioning" not in text
     ids = [r.id for r in sample.collect()]
     assert len(ids) == len(set(ids)) == 5_000
+
+
+def test_overlays_are_made_after_the_join(spark, sf0001):
+    """Images travel to their maps as they are stored, before resizing makes them larger."""
+    maps = spark.createDataFrame([("a.png", [0, 255, 3, 4], 2, 2)], "image_index string, cam array<int>, map_h int, map_w int")
+    text = plan(explain.overlay_images(explain._named_images(spark, sf0001).join(maps, "image_index"), 224))
+    assert text.count("MapInArrow") == 1 and text.index("MapInArrow") < text.index("Join")
