@@ -127,3 +127,15 @@ def test_failed_job_leaves_no_files(spark, tmp_path):
     assert {p.name: p.read_bytes() for p in (tmp_path / "out").glob("*.bin")} == {f"{k}.bin": str(k).encode() for k in range(8)}
     write_files(rows.where("false"), str(tmp_path / "none"), "name", "data")
     assert (tmp_path / "none").is_dir()
+
+
+@pytest.mark.parametrize("job", [prepare.write_image_files])
+def test_pixel_errors_need_no_cached_images(spark, sf0001, monkeypatch, job):
+    """Caching the gray images of every file would fill the executors' memory."""
+
+    def cached(self, *level):
+        raise AssertionError("images are cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", cached)
+    rows = job(spark, sf0001, out_dir=_fresh() + "/out").collect()
+    assert rows and all(0 <= r.mean_abs_error < 8 for r in rows)
