@@ -129,7 +129,7 @@ def test_failed_job_leaves_no_files(spark, tmp_path):
     assert (tmp_path / "none").is_dir()
 
 
-@pytest.mark.parametrize("job", [prepare.write_image_files])
+@pytest.mark.parametrize("job", [prepare.write_image_files, prepare.write_image_text])
 def test_pixel_errors_need_no_cached_images(spark, sf0001, monkeypatch, job):
     """Caching the gray images of every file would fill the executors' memory."""
 
