@@ -1,7 +1,9 @@
 """What the physical plans of large jobs must not do."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from radiolake.operators import codecs
 from radiolake.operators.cohort import sample_exact_n
 from radiolake.plans import explain, prepare, runs
 from radiolake.session import read_table
@@ -18,6 +20,24 @@ def test_encoded_images_stay_where_they_are_made(spark, sf0001):
     assert "BroadcastHashJoin" in text and "hashpartitioning(origin" not in text and "SortMergeJoin" not in text
 
 
+def test_written_images_are_listed_as_one_folder(spark, tmp_path):
+    """Each path of a file index is listed by a task of its own."""
+    encoded = spark.createDataFrame([(k, codecs.encode_jpeg_gray(np.full((8, 16), k, np.uint8))) for k in range(40)], "image_id long, jpeg binary")
+    prepare.export_files(encoded, f"{tmp_path}/images")
+    decoded = prepare._decoded_jpegs(spark, f"{tmp_path}/images")
+    assert "InMemoryFileIndex(1 paths)" in plan(decoded)
+    assert sorted(r.image_id for r in decoded.collect()) == list(range(40))
+
+
+def test_image_text_is_parsed_on_arrow_batches(spark, tmp_path):
+    """Parsing each number as an expression fills the executors' memory with short-lived strings."""
+    jpeg = codecs.encode_jpeg_gray(np.arange(9 * 17, dtype=np.uint8).reshape(9, 17))
+    prepare.export_text(spark.createDataFrame([(7, jpeg)], "image_id long, jpeg binary"), f"{tmp_path}/text")
+    parsed = prepare.parsed_text(spark, f"{tmp_path}/text")
+    assert "MapInArrow" in plan(parsed) and "split(" not in plan(parsed)
+    assert [(r.image_id, bytes(r.jpeg), r.n_bytes, r.width, r.height) for r in parsed.collect()] == [(7, jpeg, len(jpeg), 17, 9)]
+
+
 def test_run_reports_read_the_log_once_or_twice(spark, sf0001):
     for report in (runs.early_stop, runs.run_summary):
         assert 1 <= plan(report(spark, sf0001)).count("FileScan parquet") <= 2
