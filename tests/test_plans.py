@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from radiolake.operators import codecs
+from radiolake.operators import images as ops
 from radiolake.operators.cohort import sample_exact_n
 from radiolake.plans import explain, prepare, runs
 from radiolake.session import read_table
@@ -20,6 +21,11 @@ def test_encoded_images_stay_where_they_are_made(spark, sf0001):
     assert "BroadcastHashJoin" in text and "hashpartitioning(origin" not in text and "SortMergeJoin" not in text
 
 
+def test_pixels_of_encoded_pairs_stay_in_their_task(spark, sf0001):
+    images = valid_images(read_table(spark, sf0001, "radiographs"))
+    assert ops.mirrored_pairs(images, quality=90).columns == ["origin", "variant", "jpeg"]
+
+
 def test_written_images_are_listed_as_one_folder(spark, tmp_path):
     """Each path of a file index is listed by a task of its own."""
     encoded = spark.createDataFrame([(k, codecs.encode_jpeg_gray(np.full((8, 16), k, np.uint8))) for k in range(40)], "image_id long, jpeg binary")
