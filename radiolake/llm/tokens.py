@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from unicodedata import is_normalized
 
@@ -73,23 +74,26 @@ class WordEncoder:
         self.direct = all(self._ids(w + m) == self._from_model(w.lower()) + self.marks[m] for w in trial.split() for m in self.marks)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32).tobytes()
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _from_model(self, letters: str) -> bytes:
         """Ids of a lower-case word of letters."""
-        if letters not in self.letters:
+        ids = self.letters.get(letters)
+        if ids is None:
             spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.byte_letters)
-            self.letters[letters] = np.array([t.id for t in self.model.tokenize(spelled)], np.int32).tobytes()
-        return self.letters[letters]
+            ids = self.letters[letters] = array("i", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return ids
 
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
         mark = self.marks.get(text[-1])
         letters = text if mark is None else text[:-1]
-        lower = letters.lower()
-        # Sigma has two lower-case forms, so it is left to the tokenizer.
-        if self.direct and letters.isalpha() and lower.isalpha() and is_normalized("NFC", letters) and "Σ" not in letters:
-            return self._from_model(lower) + (mark or b"")
+        if self.direct and letters.isalpha():
+            lower = letters.lower()
+            # Sigma has two lower-case forms, so it is left to the tokenizer.
+            if letters.isascii() or (lower.isalpha() and is_normalized("NFC", letters) and "Σ" not in letters):
+                ids = self._from_model(lower)
+                return ids if mark is None else ids + mark
         return self._ids(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
