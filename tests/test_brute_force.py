@@ -53,6 +53,16 @@ def test_cam_upsample(spark, sf0001):
         assert (big[k].height, big[k].width) == (9, 9)
 
 
+def test_enlarged_maps_are_shared_by_all_tasks(spark):
+    rows = [(f"{i}.png", [i, 255, 0, 9], 2, 2) for i in range(200)]
+    maps = spark.createDataFrame(rows * 2, "image_index string, cam array<int>, height int, width int").dropDuplicates(["image_index"])
+    big = explain.upsample_maps(maps, 4)
+    per_task = [r["count"] for r in big.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(per_task) <= 2 * min(per_task)
+
+
 def test_cam_overlay(spark, sf0001):
     rows = explain.cam_overlay(spark, sf0001, out_dir=tempfile.mkdtemp(prefix="run-") + "/o").collect()
     raw = {r.image_index: r for r in explain.cam_raw(spark, sf0001).where(F.col("label") == "atelectasis").collect()}
