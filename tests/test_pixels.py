@@ -1,5 +1,7 @@
 """Kernels on rasters against the plain formulas they shorten."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -29,6 +31,41 @@ def test_packed_bits_follow_each_other():
     assert codecs._packed(vals, lens).tobytes() == int(bits, 2).to_bytes(len(bits) // 8, "big")
 
 
+def test_scan_holds_every_coefficient():
+    rng = np.random.default_rng(6)
+    blocks = (rng.integers(-900, 900, (60, 64)) * (rng.random((60, 64)) < np.linspace(0, 0.5, 60)[:, None])).astype(np.int32)
+    blocks[10:20, 63] = 5
+    bits, before = "", 0
+
+    def symbol(code, length, row, v):
+        size = int(abs(v)).bit_length()
+        amplitude = f"{v if v > 0 else v + (1 << size) - 1:0{size}b}" if size else ""
+        return f"{int(code[row << 4 | size]):0{length[row << 4 | size]}b}{amplitude}"
+
+    for block in blocks[:, codecs.ZIGZAG].tolist():
+        bits += symbol(codecs._DC_CODE, codecs._DC_LEN, 0, block[0] - before)
+        before, zeros = block[0], 0
+        for v in block[1:]:
+            if v:
+                bits += symbol(codecs._AC_CODE, codecs._AC_LEN, 15, 0) * (zeros // 16) + symbol(codecs._AC_CODE, codecs._AC_LEN, zeros % 16, v)
+            zeros = 0 if v else zeros + 1
+        bits += symbol(codecs._AC_CODE, codecs._AC_LEN, 0, 0) if zeros else ""
+    found = codecs._symbols(blocks)
+    bits += "1" * (-len(bits) % 8)
+    assert codecs._packed(codecs._SYMBOL_BITS[found], codecs._SYMBOL_LENGTHS[found]).tobytes() == int(bits, 2).to_bytes(len(bits) // 8, "big")
+
+
+def test_jpeg_encoding_frees_its_sums_before_the_scan():
+    ramp = np.add.outer(np.arange(512), np.arange(512)).astype(np.uint8)
+    codecs.encode_jpeg_gray(ramp)
+    tracemalloc.start()
+    codecs.encode_jpeg_gray(ramp)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Two arrays of 8 bytes a pixel and the 4 bytes of its coefficient; the scan needs less.
+    assert peak < 24 * ramp.size
+
+
 def test_smooth_png_is_small():
     ramp = np.add.outer(np.arange(224) * 3, np.arange(224) * 5).astype(np.uint8)
     rgb = np.stack([ramp, ramp.T, ramp], axis=-1)
